@@ -60,20 +60,29 @@ def stage_one_baseline(nights: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def price_next_nights_table(w: Workload, as_of: dt.date, days: int = 60, baseline_year: int = 2024) -> DataFrame:
-    chosen = w.latest_snapshot(as_of).filter(F.col("snapshot_id").isNotNull())
+    chosen = w.latest_snapshot(as_of).filter(F.col("snapshot_id").isNotNull()).withColumn("as_of", F.lit(as_of))
+    books = clean.clean_pickup(clean.snapshot_rows(w.t.booking_snapshots, chosen), w.hotels, w.occupancy)
+    return price_nights(w, chosen, books, days, baseline_year)
+
+
+def price_nights(w: Workload, chosen: DataFrame, books: DataFrame, days: int = 60, baseline_year: int = 2024) -> DataFrame:
+    """Price nights as_of..as_of+days for each chosen (property_id, snapshot_id, quality, as_of) row.
+
+    `books` holds clean pickup rows of the chosen snapshots; a property with a
+    NULL snapshot is priced without bookings. Stage one is the seasonal
+    baseline; the daily policy corrects and prices it.
+    """
     nights = chosen.select(
-        "property_id", "snapshot_id", "quality",
-        F.explode(F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=days)))).alias("stay_date"),
+        "property_id", "snapshot_id", "quality", "as_of",
+        F.explode(F.sequence(F.col("as_of"), F.date_add(F.col("as_of"), days))).alias("stay_date"),
     )
     nights = stage_one_baseline(nights, baseline_table(w.occupancy, baseline_year))
-    books = clean.clean_pickup(clean.snapshot_rows(w.t.booking_snapshots, chosen), w.hotels, w.occupancy).select(
-        "snapshot_id", "stay_date", "bob_occ", "pace_gap", "pickup_velocity"
-    )
+    books = books.select("snapshot_id", "stay_date", "bob_occ", "pace_gap", "pickup_velocity")
     rows = nights.join(books, ["snapshot_id", "stay_date"], "left")
     rows = clean.attach_flags(rows, "stay_date", w.calendar, {"is_bank_holiday": "bank_holiday", "is_local_event": "local_event"})
     floors = w.floors.select("property_id", F.col("night").alias("stay_date"), "floor_price")
     rows = rows.join(floors, ["property_id", "stay_date"], "left").join(w.hotels.select("property_id", "capacity"), "property_id")
-    rows = rows.withColumn("days_ahead", F.datediff("stay_date", F.lit(as_of)))
+    rows = rows.withColumn("days_ahead", F.datediff("stay_date", "as_of"))
     priced = pricing.reprice(rows, pricing.DAILY, snapshot_quality=F.col("quality"))
     return priced.select(*NEXT_NIGHTS_COLUMNS)
 
