@@ -27,9 +27,12 @@ WEEKLY_ORDER = 3
 CHANGEPOINTS = 10
 CHANGEPOINT_RANGE = 0.8
 # Ridge penalties by term group (the trend's intercept and slope are free).
-PENALTY_CHANGEPOINT = 10.0
-PENALTY_SEASONAL = 0.01
-PENALTY_HOLIDAY = 0.01
+# Changepoint deltas are penalised per night of history, which keeps the trend
+# smooth however long the history; seasonal and holiday terms get a small fixed
+# penalty, so rare indicators (a few holidays a year) are not shrunk away.
+PENALTY_CHANGEPOINT_PER_NIGHT = 10.0
+PENALTY_SEASONAL = 1.0
+PENALTY_HOLIDAY = 1.0
 
 # Positions of each component in the design row.
 TREND = slice(0, 2 + CHANGEPOINTS)
@@ -58,17 +61,19 @@ def design(date_col: str = "stay_date", t0: str = "t0", t1: str = "t1", holiday:
     return F.array(*terms)
 
 
-def _penalties() -> np.ndarray:
-    p = np.zeros(WIDTH)
-    p[2 : TREND.stop] = PENALTY_CHANGEPOINT
-    p[YEARLY] = PENALTY_SEASONAL
-    p[WEEKLY] = PENALTY_SEASONAL
-    p[HOLIDAY] = PENALTY_HOLIDAY
-    p[EVENT] = PENALTY_HOLIDAY
-    return p
+def _penalties() -> tuple[np.ndarray, np.ndarray]:
+    """(per-night, fixed) diagonal penalties of the design columns."""
+    per_night = np.zeros(WIDTH)
+    per_night[2 : TREND.stop] = PENALTY_CHANGEPOINT_PER_NIGHT
+    fixed = np.zeros(WIDTH)
+    fixed[YEARLY] = PENALTY_SEASONAL
+    fixed[WEEKLY] = PENALTY_SEASONAL
+    fixed[HOLIDAY] = PENALTY_HOLIDAY
+    fixed[EVENT] = PENALTY_HOLIDAY
+    return per_night, fixed
 
 
-def ridge_solver(penalties: np.ndarray, width: int):
+def ridge_solver(penalties: tuple[np.ndarray, np.ndarray], width: int):
     """The per-property solve, as a self-contained closure so that it ships to Python workers by value."""
 
     def solve(pdf):
@@ -77,7 +82,8 @@ def ridge_solver(penalties: np.ndarray, width: int):
 
         x = numpy.vstack(pdf["x"].to_numpy())
         y = pdf["y"].to_numpy(dtype=float)
-        a = x.T @ x + numpy.diag(penalties * len(y)) + numpy.eye(width) * 1e-9
+        per_night, fixed = penalties
+        a = x.T @ x + numpy.diag(per_night * len(y) + fixed) + numpy.eye(width) * 1e-9
         coef = numpy.linalg.solve(a, x.T @ y)
         return pandas.DataFrame({"property_id": [pdf["property_id"].iloc[0]], "coef": [coef.tolist()], "n_fit": [len(y)]})
 
