@@ -28,6 +28,7 @@ from roomcast.functions.columns import (
     same_name,
     weekday_name,
 )
+from roomcast.operators.joins import broadcast_if_bounded
 from roomcast.operators.timeseries import interpolate_rows, fill_forward_back, interpolate_time, keep_first, trailing_sum
 
 # ---------------------------------------------------------------------------
@@ -248,7 +249,7 @@ _SNAPSHOT_MEASURES = ("capacity", "ooo", "sold", "revenue", "pickup_1d")
 def label_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
     """Snapshot rows with the filing hotel's name and capacity, and whether the file's label matches it."""
     h = hotels.select("property_id", F.col("hotel_name"), F.col("capacity").cast("double").alias("hotel_capacity"))
-    return snapshots.join(h, "property_id", "left").withColumn(
+    return snapshots.join(broadcast_if_bounded(h), "property_id", "left").withColumn(
         "is_valid", F.coalesce(same_name("hotel_label", "hotel_name"), F.lit(False))
     )
 
@@ -258,10 +259,21 @@ def quarantined_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
     return label_snapshots(snapshots, hotels).filter(~F.col("is_valid")).drop("is_valid", "hotel_name", "hotel_capacity")
 
 
-def booking_position(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
+def _with_last_year(rows: DataFrame, occupancy: DataFrame, offset: int) -> DataFrame:
+    last_year = occupancy.select("property_id", F.col("stay_date").alias("__ly_date"), F.col("rooms_let").alias("__ly_rooms"))
+    return rows.withColumn("__ly_date", F.date_sub("stay_date", offset)).join(last_year, ["property_id", "__ly_date"], "left")
+
+
+def booking_position(snapshots: DataFrame, hotels: DataFrame, occupancy: DataFrame | None = None, offset: int = 364) -> DataFrame:
     """Valid, deduplicated future nights of each snapshot with rooms available and on the books.
 
-    Keeps `revenue` and the weekday for reports built on top.
+    With `occupancy`, last year's rooms sold (same weekday, `offset` days
+    earlier) are joined first, before the per-snapshot windows: the
+    deduplication, the 7-night pickup and the pace median then share one
+    partitioning by snapshot, so the snapshot rows are shuffled twice at most
+    (by property and night for the join, by snapshot for the windows), or once
+    when the planner broadcasts the occupancy side.
+    Keeps `revenue` for reports built on top.
     """
     rows = label_snapshots(snapshots, hotels).filter(
         F.col("is_valid") & F.col("stay_date").isNotNull() & (F.col("stay_date") > F.col("extract_date"))
@@ -270,6 +282,8 @@ def booking_position(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
         "snapshot_id", "property_id", "extract_date", "stay_date", "hotel_capacity",
         *[null_nan(F.col(c)).alias(c) for c in _SNAPSHOT_MEASURES],
     )
+    if occupancy is not None:
+        rows = _with_last_year(rows, occupancy, offset)
     rows = keep_first(rows, ["snapshot_id"], ["stay_date"], [F.col(c).asc_nulls_last() for c in _SNAPSHOT_MEASURES])
     available = F.coalesce(F.col("capacity"), F.col("hotel_capacity")) - F.coalesce(F.col("ooo"), F.lit(0.0))
     rows = rows.withColumn("available_rooms", available)
@@ -285,16 +299,14 @@ def booking_position(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
     ).withColumn("pickup_velocity", round_even(safe_ratio("pickup_7d", "available_rooms"), 4))
 
 
-def booking_pace(position: DataFrame, occupancy: DataFrame, offset: int = 364) -> DataFrame:
+def booking_pace(position: DataFrame, occupancy: DataFrame | None = None, offset: int = 364) -> DataFrame:
     """Same-weekday-last-year rooms sold beside the books, and the pace gap.
 
-    `occupancy` is the cleaned daily table. A night without last year's figure
-    takes the median of the matched nights of the same snapshot and weekday.
+    `occupancy` is the cleaned daily table (not needed when `booking_position`
+    already joined it). A night without last year's figure takes the median of
+    the matched nights of the same snapshot and weekday.
     """
-    last_year = occupancy.select("property_id", F.col("stay_date").alias("__ly_date"), F.col("rooms_let").alias("__ly_rooms"))
-    joined = position.withColumn("__ly_date", F.date_sub("stay_date", offset)).join(
-        last_year, ["property_id", "__ly_date"], "left"
-    )
+    joined = position if "__ly_rooms" in position.columns else _with_last_year(position, occupancy, offset)
     same_weekday = Window.partitionBy("snapshot_id", F.weekday("stay_date"))
     stly = F.coalesce(F.col("__ly_rooms"), F.median("__ly_rooms").over(same_weekday))
     return (
@@ -306,7 +318,7 @@ def booking_pace(position: DataFrame, occupancy: DataFrame, offset: int = 364) -
 
 def clean_pickup(snapshots: DataFrame, hotels: DataFrame, occupancy: DataFrame, keep_extra: bool = False) -> DataFrame:
     """Per valid snapshot and future night: booking position, 7-night pickup velocity and pace."""
-    out = booking_pace(booking_position(snapshots, hotels), occupancy)
+    out = booking_pace(booking_position(snapshots, hotels, occupancy))
     cols = PICKUP_COLUMNS + (["revenue", "sold"] if keep_extra else [])
     return out.select(*cols)
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomcast.operators.joins import broadcast_if_bounded
+
 # Constants of the published method: booster increment, negation scalar,
 # capitals increment, exclamation increment (at most 4 marks), normalisation
 # alpha, and the weights of 'but' on the words before and after it.
@@ -42,11 +44,6 @@ NEGATIVE_AT = -0.05
 MAX_BROADCAST_LEXICON = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` when its row count is at most `max_rows`; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def score_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Compound, positive, negative and neutral scores and a label for each review.
 

@@ -31,7 +31,9 @@ def fitted_seasonal(w: Workload) -> tuple[DataFrame, DataFrame]:
     """(history with regressors, per-property model) for nights with known occupancy."""
     history = w.occupancy.filter(F.col("occ_rate").isNotNull()).select("property_id", "stay_date", F.col("occ_rate").alias("y"))
     history = with_regressors(history, w)
-    return history, seasonal.fit(history)
+    # The coefficient table is one row per property; materialise it once so
+    # the fit is not rerun for every use of the model.
+    return history, seasonal.fit(history).checkpoint()
 
 
 def future_nights(model: DataFrame, days: int = HORIZON) -> DataFrame:
