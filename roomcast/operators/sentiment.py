@@ -195,3 +195,18 @@ def lagged_correlation(monthly: DataFrame, occupancy_monthly: DataFrame, lags: t
         "property_id", "lag", "n_months", "n_pairs", F.round("r", 4).alias("r"), strength(F.col("r")).alias("strength"),
         ((F.col("__b") == 1) & F.col("r").isNotNull()).alias("is_best"),
     )
+
+
+def sentiment_overview(scored: DataFrame) -> DataFrame:
+    """Per property: reviews, date range, mean compound (3 places) and stars (2), count and percent (1) per label."""
+    lab = F.col("label")
+    n = F.count(F.lit(1))
+    return scored.groupBy("property_id").agg(
+        n.alias("n_reviews"),
+        F.min("reviewed_at").alias("first_review"),
+        F.max("reviewed_at").alias("last_review"),
+        F.round(F.avg("compound"), 3).alias("mean_compound"),
+        F.round(F.avg("rating"), 2).alias("mean_rating"),
+        *[F.count_if(lab == x).alias(f"n_{x}") for x in ("positive", "negative", "neutral")],
+        *[F.round(F.count_if(lab == x) / n * 100.0, 1).alias(f"pct_{x}") for x in ("positive", "negative", "neutral")],
+    )

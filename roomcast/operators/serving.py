@@ -251,3 +251,34 @@ def export_rows(current: DataFrame) -> DataFrame:
         "rate_tier",
         "data_quality",
     )
+
+
+def seed_predictions(target: DataFrame, seed: DataFrame) -> DataFrame:
+    """The forecast table plus a seed forecast for properties that have none stored yet."""
+    return target.unionByName(seed.join(target.select("property_id").distinct(), "property_id", "left_anti"))
+
+
+def slice_report(df: DataFrame, date_col: str, date_from: dt.date | None = None, date_to: dt.date | None = None, **equals) -> DataFrame:
+    """Optional inclusive date bounds and equality filters (e.g. rate_tier='high')."""
+    out = df
+    if date_from is not None:
+        out = out.filter(F.col(date_col) >= F.lit(date_from))
+    if date_to is not None:
+        out = out.filter(F.col(date_col) <= F.lit(date_to))
+    for col, value in equals.items():
+        if value is not None:
+            out = out.filter(F.col(col) == F.lit(value))
+    return out
+
+
+def page(df: DataFrame, number: int, size: int = 14, order: str = "stay_date") -> DataFrame:
+    """One page (1-based) of a property's date-ordered rows."""
+    w = Window.partitionBy("property_id").orderBy(order)
+    n = F.row_number().over(w)
+    return df.withColumn("__n", n).filter((F.col("__n") > (number - 1) * size) & (F.col("__n") <= number * size)).drop("__n")
+
+
+def thin(df: DataFrame, step: int = 7, order: str = "stay_date") -> DataFrame:
+    """Every `step`-th row of each property's date-ordered rows, starting with the first (for charts)."""
+    w = Window.partitionBy("property_id").orderBy(order)
+    return df.withColumn("__n", F.row_number().over(w)).filter((F.col("__n") - 1) % step == 0).drop("__n")

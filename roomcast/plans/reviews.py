@@ -45,3 +45,25 @@ def sentiment_occupancy_correlation(spark: SparkSession, folder: str) -> DataFra
         round_even(F.avg("occ_rate") * 100.0, 1).alias("occ_pct")
     )
     return sentiment.lagged_correlation(monthly, occ)
+
+
+def sentiment_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall sentiment per property: totals, date range, mean scores and label shares."""
+    return sentiment.sentiment_overview(scored_reviews(Workload(spark, folder)))
+
+
+def sentiment_report(spark: SparkSession, folder: str, path: str) -> str:
+    """Write the nested sentiment report (overview, monthly figures, notable reviews, lag correlation) as JSON."""
+    w = Workload(spark, folder)
+    scored = scored_reviews(w)
+    from roomcast.sources.store import write_report
+
+    return write_report(
+        {
+            "overview": sentiment.sentiment_overview(scored),
+            "monthly": sentiment.monthly_sentiment(scored),
+            "notable": sentiment.notable_reviews(scored, w.reviews),
+            "correlation": sentiment_occupancy_correlation(spark, folder),
+        },
+        path,
+    )

@@ -77,3 +77,21 @@ def append_rows(df: DataFrame, root: str, table: str) -> str:
     path = os.path.join(root, table)
     df.write.mode("append").parquet(path)
     return path
+
+
+def write_report(parts: dict[str, DataFrame], path: str) -> str:
+    """Write a nested JSON report: one record per part, holding that table's rows as an array.
+
+    The parts are summaries (monthly figures, a handful of notable rows), so
+    each part's array is small; the input tables themselves never pass through
+    one task.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    rows = [df.select(F.lit(name).alias("part"), F.struct(*df.columns).alias("row")).select("part", F.to_json("row").alias("row")) for name, df in parts.items()]
+    stacked = reduce(lambda a, b: a.unionByName(b), rows)
+    report = stacked.groupBy("part").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    report.select("part", F.from_json(F.to_json("rows"), "array<string>").alias("rows")).coalesce(1).write.mode("overwrite").json(path)
+    return path

@@ -47,3 +47,16 @@ class Tables:
         if name in INPUT_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A headed CSV file or folder read with an explicit schema (no inference pass over the data)."""
+    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
+def read_json_records(spark: SparkSession, path: str, schema=None, multiline: bool = True) -> DataFrame:
+    """JSON records: an array of objects per file (multiline) or one object per line."""
+    reader = spark.read.option("multiLine", multiline)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

@@ -46,3 +46,17 @@ def test_daily_quality_follows_snapshot(spark):
     rows = [(0.5, 10, None, None, None, 50, 100.0, 0, 0)]
     assert priced(spark, rows, pricing.DAILY, F.lit("medium"))[0].data_quality == "medium"
     assert priced(spark, rows, pricing.DAILY, F.lit("low"))[0].data_quality == "low"
+
+
+def test_page_thin_and_slice(spark):
+    import datetime as dt
+
+    from roomcast.operators import serving
+
+    rows = [("P", dt.date(2025, 1, 1) + dt.timedelta(days=i), "high" if i % 2 else "value") for i in range(30)]
+    df = spark.createDataFrame(rows, "property_id string, stay_date date, rate_tier string")
+    assert [r.stay_date.day for r in serving.page(df, 2, 14).orderBy("stay_date").collect()][:2] == [15, 16]
+    assert serving.thin(df, 7).count() == 5
+    assert serving.slice_report(df, "stay_date", dt.date(2025, 1, 10), dt.date(2025, 1, 19), rate_tier="high").count() == 5
+    seeded = serving.seed_predictions(df.filter("stay_date < '2025-01-05'"), df.withColumn("property_id", F.lit("Q")).limit(3))
+    assert seeded.filter("property_id = 'Q'").count() == 3

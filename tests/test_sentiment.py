@@ -75,3 +75,19 @@ def test_labels_and_shares(scored):
     assert scored[0].label == "positive" and scored[1].label == "negative" and scored[5].label == "neutral"
     for r in scored.values():
         assert r.pos + r.neg + r.neu == pytest.approx(1.0, abs=2e-3) or r.n_tokens == 0
+
+
+def test_overview_and_report(spark, scored, tmp_path):
+    import json
+    import os
+
+    from roomcast.sources.store import write_report
+
+    rows = list(scored.values())
+    df = spark.createDataFrame(rows)
+    ov = S.sentiment_overview(df).collect()[0]
+    assert ov.n_reviews == len(TEXTS)
+    assert ov.n_positive + ov.n_negative + ov.n_neutral == len(TEXTS)
+    path = write_report({"overview": S.sentiment_overview(df), "monthly": S.monthly_sentiment(df)}, str(tmp_path / "report"))
+    lines = [json.loads(line) for f in os.listdir(path) if f.endswith(".json") for line in open(os.path.join(path, f))]
+    assert sorted(p["part"] for p in lines) == ["monthly", "overview"]
