@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roomcast.functions.columns import clip, round_even
 from roomcast.operators import seasonal
 from roomcast.plans.base import Workload, month_start
+from roomcast.session import materialise
 from roomcast.plans.forecasting import ANNUAL_AS_OF, QUICK, annual_forecast_table
 
 HORIZON = 366
@@ -33,7 +34,7 @@ def fitted_seasonal(w: Workload) -> tuple[DataFrame, DataFrame]:
     history = with_regressors(history, w)
     # The coefficient table is one row per property; materialise it once so
     # the fit is not rerun for every use of the model.
-    return history, seasonal.fit(history).checkpoint()
+    return history, materialise(seasonal.fit(history))
 
 
 def future_nights(model: DataFrame, days: int = HORIZON) -> DataFrame:
@@ -115,7 +116,14 @@ def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def agreement_table(w: Workload) -> DataFrame:
     seasonal_fc = seasonal_forecast_table(w).select("property_id", "stay_date", F.col("yhat").alias("seasonal_occ"))
     ensemble = annual_forecast_table(w, ANNUAL_AS_OF, QUICK).select("property_id", "stay_date", F.col("stage1_occ").alias("ensemble_occ"))
-    rows = seasonal_fc.join(ensemble, ["property_id", "stay_date"])
+    rows = seasonal_fc.join(ensemble, ["property_id", "stay_date"]).join(w.hotels.select("property_id", "capacity"), "property_id")
+    rows = rows.withColumns(
+        {
+            "occ_diff": F.col("seasonal_occ") - F.col("ensemble_occ"),
+            "seasonal_rooms": F.rint(F.col("seasonal_occ") * F.col("capacity")).cast("int"),
+            "ensemble_rooms": F.rint(F.col("ensemble_occ") * F.col("capacity")).cast("int"),
+        }
+    ).drop("capacity")
     gap = round_even(F.abs(F.col("seasonal_occ") - F.col("ensemble_occ")) * 100.0, 1)
     return rows.withColumns({"gap_pp": gap}).withColumns(
         {"agree": F.col("gap_pp") < 10, "confidence": F.when(F.col("gap_pp") < 10, "high").otherwise("low")}

@@ -50,3 +50,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     path = os.path.join(base, name)
     return path
+
+
+def materialise(df):
+    """Reliable checkpoint of `df` into the session's shared checkpoint folder (cuts the lineage)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

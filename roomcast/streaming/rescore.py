@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from roomcast.operators import clean
 from roomcast.plans.base import Workload
 from roomcast.plans.pricing import NEXT_NIGHTS_COLUMNS, price_nights
+from roomcast.session import materialise
 from roomcast.sources import store
 from roomcast.streaming.snapshots import KEPT_COLUMNS, _previous, file_summaries, keep_newest, run_available, snapshot_stream
 
@@ -31,7 +32,7 @@ def static_inputs(spark: SparkSession, folder: str) -> Workload:
     """A workload whose cleaned tables are materialised once (reliable checkpoints)."""
     w = Workload(spark, folder)
     for name in ("hotels", "occupancy", "calendar", "floors"):
-        w.__dict__[name] = getattr(w, name).checkpoint()
+        w.__dict__[name] = materialise(getattr(w, name))
     return w
 
 

@@ -25,6 +25,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.bool_):
+        return bool(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating, float)):
