@@ -34,8 +34,13 @@ def baseline_table(occupancy: DataFrame, year: int) -> DataFrame:
 
 
 def exact_mean(col: str) -> F.Column:
-    """Mean of a 6-decimal column summed as decimals, so the order of rows cannot move a rounding tie downstream."""
-    return F.avg(F.col(col).cast("decimal(24,12)")).cast("double")
+    """Mean of a 6-decimal column: an exact decimal sum divided by the count in double.
+
+    The sum does not depend on the order of rows (so not on the partitioning),
+    and the one rounding step is a plain double division, so downstream
+    half-even rounding sees the same value on any engine.
+    """
+    return F.sum(F.col(col).cast("decimal(24,12)")).cast("double") / F.count(F.col(col))
 
 
 def anomalous_months(spark: SparkSession, folder: str, year: int = 2023, threshold: float = 0.20) -> DataFrame:
