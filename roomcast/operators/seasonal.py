@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.functions.columns import round_even
+
 YEARLY_ORDER = 10
 WEEKLY_ORDER = 3
 CHANGEPOINTS = 10
@@ -123,3 +125,21 @@ def predict(nights: DataFrame, model: DataFrame) -> DataFrame:
         }
     )
     return rows.withColumn("yhat", F.col("trend") + F.col("yearly") + F.col("weekly") + F.col("holidays")).drop("__x", "coef")
+
+
+def agreement_summary(agreement: DataFrame) -> DataFrame:
+    """Per property: nights compared, first and last night, nights agreeing and their share, mean gap and confidence counts.
+
+    `agreement` holds one row per property and night with `gap_pp` (points
+    between the two forecasts), `agree` and `confidence` ('high' or 'low').
+    """
+    out = agreement.groupBy("property_id").agg(
+        F.min("stay_date").alias("first_night"),
+        F.max("stay_date").alias("last_night"),
+        F.count(F.lit(1)).alias("n_nights"),
+        F.count_if(F.col("agree")).alias("n_agree"),
+        F.avg("gap_pp").alias("mean_gap_pp"),
+        F.count_if(F.col("confidence") == "high").alias("n_high_confidence"),
+        F.count_if(F.col("confidence") == "low").alias("n_low_confidence"),
+    )
+    return out.withColumn("pct_agree", round_even(F.col("n_agree") / F.col("n_nights") * 100.0, 1))

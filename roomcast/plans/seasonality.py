@@ -143,6 +143,11 @@ def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("pct_agree", round_even(F.col("n_agree") / F.col("n_nights") * 100.0, 1))
 
 
+def agreement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: how often the seasonal and tree-ensemble forecasts agree within ten points, over which nights."""
+    return seasonal.agreement_summary(agreement_table(Workload(spark, folder)))
+
+
 def monthly_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean of each model's forecast and its distance from the same month's actual last year."""
     w = Workload(spark, folder)
