@@ -69,3 +69,17 @@ def test_rate_card_sections_and_blocks(spark):
     assert got[("P1", "high", "DB", "Monday")] == "120"
     assert got[("P2", "shoulder", "EXEC", "Wednesday")] == "99.50"
     assert not any(k[0] == "P2" and k[1] != "shoulder" for k in got)
+
+
+def test_hotel_texts_match_the_longest_contained_name(spark):
+    # made-up hotel names
+    hotels = spark.createDataFrame(
+        [("P1", "Hickstead"), ("P2", "The  Hickstead Hotel"), ("P3", "Kethar Inn")], "property_id string, hotel_name string"
+    )
+    texts = spark.createDataFrame(
+        [("The Hickstead Hotel by Uno",), ("HICKSTEAD LODGE",), ("Old Hickstead",), ("Kethar Innkeepers",), ("kethar inn",)], "hotel_text string"
+    )
+    sensitive = {r.hotel_text: r.property_id for r in extract.match_hotels(texts, hotels, ignore_case=False).collect()}
+    assert sensitive == {"The Hickstead Hotel by Uno": "P2", "Old Hickstead": "P1"}
+    loose = {r.hotel_text: r.property_id for r in extract.match_hotels(texts, hotels, ignore_case=True).collect()}
+    assert loose == {"The Hickstead Hotel by Uno": "P2", "HICKSTEAD LODGE": "P1", "Old Hickstead": "P1", "kethar inn": "P3"}
