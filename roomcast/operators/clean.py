@@ -396,10 +396,12 @@ _RANGE = rf"^{_DATE}\s*to\s*{_DATE}$"
 _SINGLE = rf"^{_DATE}$"
 
 
-def expand_calendar(entries: DataFrame) -> DataFrame:
+def expand_calendar(entries: DataFrame, years: tuple[int, ...] | None = None) -> DataFrame:
     """Distinct (property, kind, night) from typed dates and inclusive ranges.
 
-    Reversed ranges, free text and invalid dates give nothing.
+    Reversed ranges, free text and invalid dates give nothing. With `years`,
+    a single date outside those years gives nothing either (ranges are kept
+    whole).
     """
     text = F.trim(F.col("entry_text"))
     start = F.coalesce(
@@ -410,9 +412,11 @@ def expand_calendar(entries: DataFrame) -> DataFrame:
         F.when(text.rlike(_RANGE), F.try_to_date(F.regexp_extract(text, _RANGE, 2), "dd-MM-yyyy")),
         F.when(text.rlike(_SINGLE), F.try_to_date(text, "dd-MM-yyyy")),
     )
-    rows = entries.select("property_id", "kind", start.alias("s"), end.alias("e")).filter(
+    rows = entries.select("property_id", "kind", start.alias("s"), end.alias("e"), text.rlike(_SINGLE).alias("single")).filter(
         F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("s") <= F.col("e"))
     )
+    if years is not None:
+        rows = rows.filter(~F.col("single") | F.year("s").isin(*years))
     return rows.select("property_id", "kind", F.explode(F.sequence("s", "e")).alias("night")).distinct()
 
 

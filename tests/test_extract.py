@@ -83,3 +83,16 @@ def test_hotel_texts_match_the_longest_contained_name(spark):
     assert sensitive == {"The Hickstead Hotel by Uno": "P2", "Old Hickstead": "P1"}
     loose = {r.hotel_text: r.property_id for r in extract.match_hotels(texts, hotels, ignore_case=True).collect()}
     assert loose == {"The Hickstead Hotel by Uno": "P2", "HICKSTEAD LODGE": "P1", "Old Hickstead": "P1", "kethar inn": "P3"}
+
+
+def test_single_dates_outside_the_allowed_years_are_dropped(spark):
+    from roomcast.operators.clean import expand_calendar
+
+    entries = spark.createDataFrame(
+        [("P", "local_event", "03-05-2024"), ("P", "local_event", "04-05-2025"), ("P", "local_event", "30-12-2024 to 01-01-2025"), ("P", "local_event", "TBC - regatta")],
+        "property_id string, kind string, entry_text string",
+    )
+    everything = sorted(r.night for r in expand_calendar(entries).collect())
+    allowed = sorted(r.night for r in expand_calendar(entries, years=(2025, 2026)).collect())
+    assert len(everything) == 5
+    assert allowed == [dt.date(2024, 12, 30), dt.date(2024, 12, 31), dt.date(2025, 1, 1), dt.date(2025, 5, 4)]
