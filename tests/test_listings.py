@@ -71,3 +71,14 @@ def test_agreement_summary_matches_python(spark):
         assert (r.first_night, r.last_night) == (mine[0][1], mine[-1][1])
         assert abs(r.mean_gap_pp - sum(x[2] for x in mine) / 40) < 1e-9
         assert abs(r.pct_agree - round(n_agree / 40 * 100, 1)) < 1e-9
+
+
+def test_broadcast_only_within_both_bounds(spark):
+    from roomcast.operators.joins import broadcast_if_bounded, data_size
+
+    df = spark.createDataFrame([("a" * 10, 1, [1, 2]), ("b", None, None)], "s string, n int, xs array<int>")
+    rows, size = data_size(df)
+    assert rows == 2 and size == (10 + 4 + len("[1,2]")) + (1 + 4)  # a fixed-width value counts its width even when NULL
+    assert "broadcast" in broadcast_if_bounded(df)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in broadcast_if_bounded(df, max_bytes=5)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in broadcast_if_bounded(df, max_rows=1)._jdf.queryExecution().analyzed().toString().lower()
