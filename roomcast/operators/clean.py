@@ -260,6 +260,12 @@ def quarantined_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def _with_last_year(rows: DataFrame, occupancy: DataFrame, offset: int) -> DataFrame:
+    """Last year's rooms sold beside each row.
+
+    The occupancy side has one row per property and night; the join is left to
+    the planner, which adaptive execution turns into a broadcast when the
+    side's measured size is small and keeps as a sort-merge join otherwise.
+    """
     last_year = occupancy.select("property_id", F.col("stay_date").alias("__ly_date"), F.col("rooms_let").alias("__ly_rooms"))
     return rows.withColumn("__ly_date", F.date_sub("stay_date", offset)).join(last_year, ["property_id", "__ly_date"], "left")
 
@@ -272,7 +278,7 @@ def booking_position(snapshots: DataFrame, hotels: DataFrame, occupancy: DataFra
     deduplication, the 7-night pickup and the pace median then share one
     partitioning by snapshot, so the snapshot rows are shuffled twice at most
     (by property and night for the join, by snapshot for the windows), or once
-    when the planner broadcasts the occupancy side.
+    when adaptive execution broadcasts the occupancy side.
     Keeps `revenue` for reports built on top.
     """
     rows = label_snapshots(snapshots, hotels).filter(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df):
-    """Reliable checkpoint of `df` into the session's shared checkpoint folder (cuts the lineage)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Write `df` once as a Parquet table in a fresh folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing it), computes `df` in a single job, and later scans of the table
+    prune columns and push filters down, which a checkpoint of rows cannot.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
