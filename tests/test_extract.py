@@ -96,3 +96,48 @@ def test_single_dates_outside_the_allowed_years_are_dropped(spark):
     allowed = sorted(r.night for r in expand_calendar(entries, years=(2025, 2026)).collect())
     assert len(everything) == 5
     assert allowed == [dt.date(2024, 12, 30), dt.date(2024, 12, 31), dt.date(2025, 1, 1), dt.date(2025, 5, 4)]
+
+
+def test_pickup_rows_keep_the_label_as_written_and_need_a_filing(spark):
+    folder = tempfile.mkdtemp(prefix="roomcast-pickup-")
+    n1, n2 = dt.date(2025, 2, 1), dt.date(2025, 2, 2)
+    sheet = {(3, 2): "  Other Hotel ", (8, 2): "Date", (9, 2): n1, (9, 3): "Sat", (9, 5): 50.0, (9, 7): 20.0, (9, 20): -1.0}
+    sheet.update({(10, 2): n2, (10, 7): 25.0, (11, 2): "Total", (11, 7): 45.0})
+    write_workbook(os.path.join(folder, "a.xlsx"), {"Daily Pick-Up": sheet})
+    write_workbook(os.path.join(folder, "unfiled.xlsx"), {"Daily Pick-Up": {(3, 2): "X", (9, 2): n1, (9, 7): 1.0}})
+    filings = spark.createDataFrame(
+        [("a.xlsx", 7, "P1", dt.date(2025, 1, 31), dt.datetime(2025, 1, 31, 6), "drops/P1/a.xlsx")],
+        "file_name string, snapshot_id long, property_id string, extract_date date, received_at timestamp_ntz, source_file string",
+    )
+    rows = extract.extract_pickup(read_workbooks(spark, folder), filings).collect()
+    got = {(r.snapshot_id, r.stay_date): (r.hotel_label, r.weekday, r.capacity, r.sold, r.pickup_1d) for r in rows}
+    assert got == {(7, n1): ("  Other Hotel ", "Sat", 50.0, 20.0, -1.0), (7, n2): ("  Other Hotel ", None, None, 25.0, None)}
+
+
+def test_rate_shop_pairs_repeated_nights_in_sheet_order(spark):
+    folder = tempfile.mkdtemp(prefix="roomcast-shop-")
+    n1 = dt.date(2025, 5, 1)
+    overview = {(4, 1): "Date", (4, 2): "Day", (4, 3): "Lowest own hotel", (4, 8): "Scraped at"}
+    overview.update({(5, 1): n1, (5, 3): "£100", (5, 8): "2025-04-01 06:00:00", (6, 1): n1, (6, 3): "£110", (6, 8): "2025-04-02 06:00:00"})
+    overview.update({(7, 1): "Average", (7, 3): "£105"})
+    rates = {(4, 1): "Date", (4, 3): "The Test Hotel", (4, 4): "Comp A", (4, 5): "Comp B", (4, 6): "Comp C"}
+    rates.update({(5, 1): n1, (5, 4): "£90", (5, 6): "Sold out", (6, 1): n1, (6, 4): "£95", (6, 5): "£96"})
+    write_workbook(os.path.join(folder, "shop.xlsx"), {"Overview": overview, "Rates": rates})
+    hotels = spark.createDataFrame([("P1", "the test hotel")], "property_id string, hotel_name string")
+    rows = sorted(extract.extract_rate_shop(read_workbooks(spark, folder), hotels).collect(), key=lambda r: r.scraped_at)
+    assert [(r.property_id, r.shop_date, r.own_rate, r.competitor_prices) for r in rows] == [
+        ("P1", n1, "£100", ["£90", None, "Sold out"]),
+        ("P1", n1, "£110", ["£95", "£96", None]),
+    ]
+    assert rows[0].scraped_at == dt.datetime(2025, 4, 1, 6)
+
+
+def test_budget_rows_come_from_sheets_named_after_hotels(spark):
+    folder = tempfile.mkdtemp(prefix="roomcast-budget-")
+    d = dt.date(2026, 1, 5)
+    rows = {(2, 0): "Date 2026", (3, 0): d, (3, 1): d - dt.timedelta(days=364), (3, 2): "Mon", (3, 3): "Jan", (3, 4): 0.8, (3, 13): 1234.5, (3, 14): "note"}
+    rows.update({(4, 3): "Total Jan", (4, 4): 0.7, (5, 0): dt.date(2025, 12, 31), (5, 4): 0.5})
+    write_workbook(os.path.join(folder, "b.xlsx"), {" HOTEL one ": rows, "Summary": {(3, 0): d, (3, 4): 0.1}})
+    hotels = spark.createDataFrame([("P1", "Hotel One")], "property_id string, hotel_name string")
+    got = extract.extract_budget(read_workbooks(spark, folder), hotels, 2026).collect()
+    assert [(r.property_id, r.target_date, r.dow, r.month_label, r.cs_occ, r.b_rev) for r in got] == [("P1", d, "Mon", "Jan", 0.8, 1234.5)]
