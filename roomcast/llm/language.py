@@ -82,6 +82,8 @@ def codewords(languages: int) -> np.ndarray:
     Up to six languages get every split into two sides; more get random balanced
     splits, 12 per doubling, which keep any two codewords far apart.
     """
+    if languages < 2:
+        return np.zeros((languages, 0), dtype=np.int8)
     if languages <= 6:
         bits = np.array([[(s >> i) & 1 for s in range(1, 2 ** (languages - 1))] for i in range(languages)], dtype=np.int8).reshape(languages, -1)
     else:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm.components import connected_components
+from roomcast.llm.components import connected_components, joined_by
 from roomcast.llm.words import mix, shingle_sets
 from roomcast.operators.joins import broadcast_if_bounded
 from roomcast.session import materialise
@@ -180,8 +180,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialise(confirm(materialise(pivot_pairs(members, sketch_of)), docs))
     groups = materialise(connected_components(links))
     more = materialise(confirm(materialise(remaining_pairs(members, sketch_of, groups)), docs))
-    links = links.union(more)
-    groups = connected_components(links)
+    groups = materialise(joined_by(groups, more))
 
     found = classes.select("same", "first").join(groups, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("component_id"))
     named = known.select("doc_id", "n_shingles", "same").join(found, "same", "left")
