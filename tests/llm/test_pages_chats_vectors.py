@@ -11,11 +11,11 @@ from roomcast.llm import chat, neighbours, pages, warc
 
 def test_main_text_without_template(spark):
     shell = "<html><body><div id=x>Our shop sells <i>invented</i> things</div>{}<div>Call us any time</div><footer>©</footer></body></html>"
-    rows = [(i, "http://a.example/", shell.format(f"<p>Story {i} caf&eacute;<br>has&nbsp;&lt;text&gt;<p>and <b>mo</b>re</p>")) for i in range(12)]
+    rows = [(i, "http://a.example/", shell.format(f"<p>Story {i} caf&eacute;<br>has&nbsp;&lt;text&gt;<p>and <b>mo</b>re {i}</p>")) for i in range(12)]
     article = "<article class=ad-free><h1>Title</h1><p>Same words</p><script>if (a<b) '</p>'</script><div class='comments'>Nice!</div></article><aside>no</aside>"
     rows += [(100 + i, "http://b.example/", article) for i in range(8)] + [(200, None, None), (201, "x", ""), (202, "http://c.example/", "<p unclosed <b>one<!-- two")]
     found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert all(found[i] == f"Story {i} café has <text> and more" for i in range(12))
+    assert all(found[i] == f"Story {i} café has <text> and more {i}" for i in range(12))
     assert {found[100 + i] for i in range(8)} == {"Title Same words"}
     assert found[200] == found[201] == "" and len(found) == len(rows)
 
