@@ -29,7 +29,7 @@ from roomcast.functions.columns import (
     weekday_name,
 )
 from roomcast.operators.joins import broadcast_if_bounded
-from roomcast.operators.timeseries import interpolate_rows, fill_forward_back, interpolate_time, keep_first, trailing_sum
+from roomcast.operators.timeseries import first_per_key, interpolate_rows, fill_forward_back, interpolate_time, keep_first, trailing_sum
 
 # ---------------------------------------------------------------------------
 # Occupancy (night-audit report lines)
@@ -46,12 +46,7 @@ def pick_lines(lines: DataFrame, room_type_filter, partition: list[str], within:
 
     Re-exports overlap yearly exports, and a file can repeat a night.
     """
-    return keep_first(
-        lines.filter(room_type_filter),
-        partition=partition,
-        within=within,
-        order=[F.col("report_file"), F.col("line_id")],
-    )
+    return first_per_key(lines.filter(room_type_filter), [*partition, *within], [F.col("report_file"), F.col("line_id")])
 
 
 def clean_occupancy(lines: DataFrame, hotels: DataFrame, limit: int = 30) -> DataFrame:
@@ -182,7 +177,7 @@ def latest_scrapes(rate_shop: DataFrame) -> DataFrame:
     is deterministic.
     """
     tie = [F.col(c).asc_nulls_last() for c in ("own_rate", "compset_median", "price_rank", "bcom_rank", "holiday_note")]
-    return keep_first(rate_shop, ["property_id"], ["shop_date"], [F.col("scraped_at").desc(), *tie])
+    return first_per_key(rate_shop, ["property_id", "shop_date"], [F.col("scraped_at").desc(), *tie])
 
 
 def clean_rate_shop(rate_shop: DataFrame) -> DataFrame:
@@ -330,22 +325,24 @@ def clean_pickup(snapshots: DataFrame, hotels: DataFrame, occupancy: DataFrame,
 
 
 def misfiled_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Snapshot files whose embedded hotel name differs from the property they were filed under."""
-    per_file = snapshots.groupBy("snapshot_id").agg(
+    """Snapshot files holding rows of another hotel than the one they were filed under.
+
+    Each row is judged by its own label; `hotel_label` is the first differing one.
+    """
+    labels = snapshots.groupBy("snapshot_id", "property_id", "hotel_label").agg(
+        F.min("extract_date").alias("extract_date"), F.min("source_file").alias("source_file"), F.count(F.lit(1)).alias("n_rows")
+    )
+    labels = labels.join(hotels.select("property_id", "hotel_name"), "property_id", "left")
+    other = F.col("hotel_name").isNull() | ~same_name("hotel_label", "hotel_name")
+    per_file = labels.groupBy("snapshot_id").agg(
         F.min("property_id").alias("property_id"),
         F.min("extract_date").alias("extract_date"),
         F.min("source_file").alias("source_file"),
-        F.min("hotel_label").alias("hotel_label"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    h = hotels.select("property_id", "hotel_name")
-    out = per_file.join(h, "property_id", "left").filter(
-        F.col("hotel_name").isNull() | ~same_name("hotel_label", "hotel_name")
-    )
-    return out.select(
-        "snapshot_id", "property_id", "extract_date", "source_file", "hotel_label",
-        F.trim(F.col("hotel_name")).alias("expected_name"), "n_rows",
+        F.min(F.when(other, F.col("hotel_label"))).alias("hotel_label"),
+        F.min(F.trim(F.col("hotel_name"))).alias("expected_name"),
+        F.sum("n_rows").alias("n_rows"),
     )
+    return per_file.filter(F.col("hotel_label").isNotNull())
 
 
 def latest_snapshot(snapshots: DataFrame, hotels: DataFrame, as_of: dt.date) -> DataFrame:
@@ -357,7 +354,7 @@ def latest_snapshot(snapshots: DataFrame, hotels: DataFrame, as_of: dt.date) ->
     combined map-side before the shuffle.
     """
     as_of_lit = F.lit(as_of)
-    cutoff = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
+    cutoff = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp")
     cands = label_snapshots(snapshots.select("snapshot_id", "property_id", "hotel_label", "extract_date", "received_at"), hotels)
     cands = cands.filter(F.col("is_valid") & (F.col("extract_date") <= as_of_lit) & (F.col("received_at") < cutoff))
     best = cands.groupBy("property_id").agg(

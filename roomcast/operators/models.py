@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.functions.columns import clip
+from roomcast.sources.store import exists
 
 # The thirteen model features, in order.
 FEATURES = [
@@ -95,8 +96,11 @@ def save_models(models: FittedModels, root: str, run_id: str) -> str:
     return path
 
 
-def load_models(root: str, run_id: str) -> FittedModels:
+def load_models(spark: SparkSession, root: str, run_id: str) -> FittedModels | None:
+    """The models saved under `run_id`, or None if that run was never saved in full."""
     path = os.path.join(root, run_id)
+    if not exists(spark, os.path.join(path, "forest", "data", "_SUCCESS")):
+        return None
     return FittedModels(GBTRegressionModel.load(os.path.join(path, "boosted")), RandomForestRegressionModel.load(os.path.join(path, "forest")), -1)
 
 

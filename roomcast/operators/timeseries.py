@@ -126,3 +126,13 @@ def keep_first(df: DataFrame, partition: list[str], within: list[str], order: li
         is_new = cond if is_new is None else (is_new | cond)
     first_row = F.row_number().over(w) == 1
     return df.withColumn("__first", first_row | is_new).filter("__first").drop("__first")
+
+
+def first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    """Keep the first row per whole key by `order`.
+
+    A hotel with many repeated exports is spread over its nights here, where
+    `keep_first` would sort all its rows in one task.
+    """
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("__first", F.row_number().over(w)).filter("__first = 1").drop("__first")

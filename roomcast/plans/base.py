@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roomcast.operators import clean
 from roomcast.sources.tables import Tables
 
-# Reporting dates the standard jobs use; each job also accepts its own.
+# Nights of the published floor calendar. Jobs that join floors to nights ask for those nights instead.
 FLOOR_START = dt.date(2025, 1, 1)
 FLOOR_END = dt.date(2026, 12, 31)
 
@@ -55,6 +55,16 @@ class Workload:
     def floors(self) -> DataFrame:
         return clean.floor_calendar(self.hotels, self.calendar, self.rate_card, FLOOR_START, FLOOR_END)
 
+    def floors_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Season and floor price of every night from `first` to `last`."""
+        return clean.floor_calendar(self.hotels, self.calendar, self.rate_card, first, last)
+
+    @cached_property
+    def floors_of_history(self) -> DataFrame:
+        """Season and floor price of every night that occupancy was reported for."""
+        first, last = self.t.occupancy_lines.agg(F.min("stay_date"), F.max("stay_date")).first()
+        return self.floors_between(first or FLOOR_START, last or FLOOR_END)
+
     @cached_property
     def reviews(self) -> DataFrame:
         return clean.normalise_reviews(self.t.guest_reviews)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,12 +14,9 @@ from roomcast.operators import clean, models, pricing, timeseries
 from roomcast.plans.base import Workload, day
 from roomcast.plans.pricing import CALENDAR_KINDS, PREDICTION_HIGH_MONTHS, prediction_matrix_table
 from roomcast.plans.reports import anomalous_month_table, baseline_table
-from roomcast.session import ensure_checkpoint_dir
-
-# Trees used by the registered jobs: fewer than the full ensemble (300 each)
-# with a larger boosting step, so that a run takes seconds, not minutes.
-QUICK = models.ModelParams(gbt_trees=30, gbt_rate=0.2, rf_trees=30)
+from roomcast.session import ensure_checkpoint_dir, materialise
 
+FULL = models.ModelParams()
 ANNUAL_AS_OF = day("2025-12-31")
 # Defaults for features a future night lacks (no budget row yet).
 FEATURE_DEFAULTS = {"cs_occ": 0.70, "cs_adr": 75.0, "b_occ": 0.75, "b_adr": 73.0}
@@ -56,7 +54,7 @@ def training_matrix_table(w: Workload) -> DataFrame:
     ).drop(*[f"__p_{c}" for c in PROXIED])
     shop = w.rate_shop.select("property_id", F.col("shop_date").alias("stay_date"), "own_rate", "compset_median")
     rows = rows.join(shop, ["property_id", "stay_date"], "left")
-    floors = w.floors.select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
+    floors = w.floors_of_history.select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
     rows = rows.join(floors, ["property_id", "stay_date"], "left")
     rows = rows.withColumns(
         {
@@ -78,18 +76,26 @@ def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return training_matrix_table(Workload(spark, folder))
 
 
-_FITTED: dict[tuple, models.FittedModels] = {}
-
-
 def fitted(w: Workload, params: models.ModelParams, exclude: tuple[dt.date, dt.date] | None = None) -> models.FittedModels:
-    """Fit (once per session and inputs) the two models, optionally leaving a date range out."""
-    key = (w.folder, params, exclude)
-    if key not in _FITTED:
-        train = training_matrix_table(w)
-        if exclude is not None:
-            train = train.filter(~F.col("stay_date").between(F.lit(exclude[0]), F.lit(exclude[1])))
-        _FITTED[key] = models.fit_models(train, params)
-    return _FITTED[key]
+    """The two models for the training matrix as it is now, optionally leaving a date range out.
+
+    Models are saved under a name made from the training rows and the parameters,
+    so every job over the same data loads the same models, and changed data gets
+    new ones.
+    """
+    train = training_matrix_table(w)
+    if exclude is not None:
+        train = train.filter(~F.col("stay_date").between(F.lit(exclude[0]), F.lit(exclude[1])))
+    train = materialise(train)
+    rows = F.xxhash64("property_id", "stay_date", models.TARGET, *models.FEATURES).cast("decimal(38,0)")
+    n, total = train.agg(F.count(F.lit(1)), F.sum(rows)).first()
+    name = "fit-" + hashlib.md5(f"{params} {n} {total}".encode()).hexdigest()
+    saved = models.load_models(w.spark, model_root(w.spark), name)
+    if saved is None:
+        saved = models.fit_models(train, params)
+        models.save_models(saved, model_root(w.spark), name)
+    saved.n_training_rows = n
+    return saved
 
 
 def run_id_for(kind: str, as_of: dt.date) -> str:
@@ -101,7 +107,7 @@ def model_root(spark: SparkSession) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "models")
 
 
-def fit_occupancy_models(spark: SparkSession, folder: str, as_of: dt.date = ANNUAL_AS_OF, params: models.ModelParams = QUICK) -> DataFrame:
+def fit_occupancy_models(spark: SparkSession, folder: str, as_of: dt.date = ANNUAL_AS_OF, params: models.ModelParams = FULL) -> DataFrame:
     """Train the pooled boosted and forest regressors, save them under the run id, and describe the fit."""
     w = Workload(spark, folder)
     m = fitted(w, params)
@@ -140,12 +146,12 @@ def holdout_table(w: Workload, params: models.ModelParams) -> DataFrame:
     )
 
 
-def holdout_validate(spark: SparkSession, folder: str, params: models.ModelParams = QUICK) -> DataFrame:
+def holdout_validate(spark: SparkSession, folder: str, params: models.ModelParams = FULL) -> DataFrame:
     """MAE and R-squared per fold (each trained on all other nights), and the operational MAE."""
     return holdout_table(Workload(spark, folder), params)
 
 
-def feature_importance(spark: SparkSession, folder: str, params: models.ModelParams = QUICK) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, params: models.ModelParams = FULL) -> DataFrame:
     """The thirteen features ranked by impurity importance in each fitted model."""
     w = Workload(spark, folder)
     return models.importances(fitted(w, params), spark)
@@ -196,7 +202,7 @@ def annual_forecast_table(w: Workload, as_of: dt.date, params: models.ModelParam
     return priced.select(*FORECAST_COLUMNS)
 
 
-def annual_forecast(spark: SparkSession, folder: str, as_of: dt.date = ANNUAL_AS_OF, params: models.ModelParams = QUICK) -> DataFrame:
+def annual_forecast(spark: SparkSession, folder: str, as_of: dt.date = ANNUAL_AS_OF, params: models.ModelParams = FULL) -> DataFrame:
     """The training run's forecast: blended models, opening and booking corrections, prices and quality."""
     return annual_forecast_table(Workload(spark, folder), as_of, params)
 
@@ -214,7 +220,7 @@ def rescore_matrix(w: Workload, as_of: dt.date, days: int) -> tuple[DataFrame, D
     )
     rows = nights.join(books, ["snapshot_id", "stay_date"], "left")
     budget = w.budget.select("property_id", F.col("target_date").alias("stay_date"), *PROXIED)
-    floors = w.floors.select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
+    floors = w.floors_between(as_of, as_of + dt.timedelta(days=days)).select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
     rows = rows.join(budget, ["property_id", "stay_date"], "left").join(floors, ["property_id", "stay_date"], "left")
     rows = clean.attach_flags(rows, "stay_date", w.calendar, CALENDAR_KINDS)
     rows = rows.withColumns(
@@ -230,18 +236,18 @@ def rescore_matrix(w: Workload, as_of: dt.date, days: int) -> tuple[DataFrame, D
     return future_features(rows), chosen
 
 
-def daily_rescore(spark: SparkSession, folder: str, as_of: dt.date = RESCORE_AS_OF, days: int = 60, params: models.ModelParams = QUICK) -> DataFrame:
+def daily_rescore(spark: SparkSession, folder: str, as_of: dt.date = RESCORE_AS_OF, days: int = 60, params: models.ModelParams = FULL) -> DataFrame:
     """Morning rescore of the next 61 nights over the saved models with the freshest bookings."""
     w = Workload(spark, folder)
     rows, _ = rescore_matrix(w, as_of, days)
     scored = models.score(fitted(w, params), rows)
-    s, _ = models.blend("daily")
-    scored = scored.withColumn("stage1_occ", s)
+    s, spread = models.blend("daily")
+    scored = scored.withColumns({"stage1_occ": s, "__half": F.greatest(1.5 * spread, F.lit(pricing.DAILY.half_width))})
     april = (F.col("month") == 4) & (F.col("stage1_occ") < 0.45)
     scored = scored.withColumn("stage1_occ", F.when(april, 0.4 * F.col("stage1_occ") + 0.6 * F.col("b_occ")).otherwise(F.col("stage1_occ")))
     scored = scored.join(w.hotels.select("property_id", "capacity"), "property_id")
     quality = F.coalesce(F.col("quality"), F.lit("low"))
-    priced = pricing.reprice(scored, pricing.DAILY, snapshot_quality=quality)
+    priced = pricing.reprice(scored, pricing.DAILY, snapshot_quality=quality, half_width=F.col("__half"))
     priced = priced.withColumns(
         {
             "run_id": F.lit(run_id_for("rescore", as_of)),
@@ -250,7 +256,7 @@ def daily_rescore(spark: SparkSession, folder: str, as_of: dt.date = RESCORE_AS_
             "is_bank_holiday": F.col("is_bank_holiday").cast("int"),
             "is_local_event": F.col("is_local_event").cast("int"),
             "bob_quality": quality,
-            "scored_at": F.lit(dt.datetime.combine(as_of, dt.time(6, 0))),
+            "scored_at": F.lit(f"{as_of} 06:00:00").cast("timestamp"),
         }
     )
     return priced.select(*FORECAST_COLUMNS, "bob_quality", "scored_at")

@@ -62,10 +62,10 @@ def stage_one_baseline(nights: DataFrame, baseline: DataFrame) -> DataFrame:
 def price_next_nights_table(w: Workload, as_of: dt.date, days: int = 60, baseline_year: int = 2024) -> DataFrame:
     chosen = w.latest_snapshot(as_of).filter(F.col("snapshot_id").isNotNull()).withColumn("as_of", F.lit(as_of))
     books = clean.clean_pickup(clean.snapshot_rows(w.t.booking_snapshots, chosen), w.hotels, w.occupancy)
-    return price_nights(w, chosen, books, days, baseline_year)
+    return price_nights(w, chosen, books, days, baseline_year, w.floors_between(as_of, as_of + dt.timedelta(days=days)))
 
 
-def price_nights(w: Workload, chosen: DataFrame, books: DataFrame, days: int = 60, baseline_year: int = 2024) -> DataFrame:
+def price_nights(w: Workload, chosen: DataFrame, books: DataFrame, days: int = 60, baseline_year: int = 2024, floors: DataFrame | None = None) -> DataFrame:
     """Price nights as_of..as_of+days for each chosen (property_id, snapshot_id, quality, as_of) row.
 
     `books` holds clean pickup rows of the chosen snapshots; a property with a
@@ -80,7 +80,10 @@ def price_nights(w: Workload, chosen: DataFrame, books: DataFrame, days: int = 6
     books = books.select("snapshot_id", "stay_date", "bob_occ", "pace_gap", "pickup_velocity")
     rows = nights.join(books, ["snapshot_id", "stay_date"], "left")
     rows = clean.attach_flags(rows, "stay_date", w.calendar, {"is_bank_holiday": "bank_holiday", "is_local_event": "local_event"})
-    floors = w.floors.select("property_id", F.col("night").alias("stay_date"), "floor_price")
+    if floors is None:
+        first, last = chosen.agg(F.min("as_of"), F.date_add(F.max("as_of"), days)).first()
+        floors = w.floors if first is None else w.floors_between(first, last)
+    floors = floors.select("property_id", F.col("night").alias("stay_date"), "floor_price")
     rows = rows.join(floors, ["property_id", "stay_date"], "left").join(w.hotels.select("property_id", "capacity"), "property_id")
     rows = rows.withColumn("days_ahead", F.datediff("stay_date", "as_of"))
     priced = pricing.reprice(rows, pricing.DAILY, snapshot_quality=F.col("quality"))
@@ -130,7 +133,8 @@ PREDICTION_HIGH_MONTHS = (4, 5, 6, 7, 8, 9, 10, 11, 12)
 def prediction_matrix_table(w: Workload, as_of: dt.date) -> DataFrame:
     rows = w.latest_pickup(as_of)
     budget = w.budget.select("property_id", F.col("target_date").alias("stay_date"), "cs_occ", "cs_adr", "b_occ", "b_adr")
-    floors = w.floors.select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
+    year = dt.timedelta(days=366)  # a snapshot looks ahead a year at most
+    floors = w.floors_between(as_of - year, as_of + year).select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
     rows = rows.join(budget, ["property_id", "stay_date"], "left").join(floors, ["property_id", "stay_date"], "left")
     rows = clean.attach_flags(rows, "stay_date", w.calendar, CALENDAR_KINDS)
     cal = calendar_columns("stay_date", PREDICTION_HIGH_MONTHS)

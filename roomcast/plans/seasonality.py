@@ -9,7 +9,7 @@ from roomcast.functions.columns import clip, round_even
 from roomcast.operators import seasonal
 from roomcast.plans.base import Workload, month_start
 from roomcast.session import materialise
-from roomcast.plans.forecasting import ANNUAL_AS_OF, QUICK, annual_forecast_table
+from roomcast.plans.forecasting import ANNUAL_AS_OF, FULL, annual_forecast_table
 
 HORIZON = 366
 
@@ -115,7 +115,7 @@ def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def agreement_table(w: Workload) -> DataFrame:
     seasonal_fc = seasonal_forecast_table(w).select("property_id", "stay_date", F.col("yhat").alias("seasonal_occ"))
-    ensemble = annual_forecast_table(w, ANNUAL_AS_OF, QUICK).select("property_id", "stay_date", F.col("stage1_occ").alias("ensemble_occ"))
+    ensemble = annual_forecast_table(w, ANNUAL_AS_OF, FULL).select("property_id", "stay_date", F.col("stage1_occ").alias("ensemble_occ"))
     rows = seasonal_fc.join(ensemble, ["property_id", "stay_date"]).join(w.hotels.select("property_id", "capacity"), "property_id")
     rows = rows.withColumns(
         {

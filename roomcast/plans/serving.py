@@ -174,7 +174,7 @@ RUN_COLUMNS = ["run_id", "trained_at", "stage2_regime", "promoted", "mae_operati
 def register_runs(spark: SparkSession, folder: str, stored_before: dt.date = day("2025-09-01")) -> DataFrame:
     """The run table after appending runs whose id is not stored yet."""
     runs = Workload(spark, folder).t.model_runs.select(*RUN_COLUMNS)
-    store = runs.filter(F.col("trained_at") < F.lit(dt.datetime.combine(stored_before, dt.time())))
+    store = runs.filter(F.col("trained_at") < F.lit(stored_before).cast("timestamp"))
     return serving.append_new(store, runs, ["run_id"])
 
 

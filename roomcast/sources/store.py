@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def _versions(spark: SparkSession, table_root: str) -> list[int]:
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
@@ -79,6 +84,14 @@ def append_rows(df: DataFrame, root: str, table: str) -> str:
     return path
 
 
+def append_new_rows(df: DataFrame, root: str, table: str, key: str) -> str:
+    """Append the rows whose key isn't stored yet, so a rerun adds nothing."""
+    path = os.path.join(root, table)
+    if exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.parquet(path).select(key), key, "left_anti").select(*df.columns)
+    return append_rows(df, root, table)
+
+
 def write_report(parts: dict[str, DataFrame], path: str) -> str:
     """Write a nested JSON report: one record per part, holding that table's rows as an array.
 

@@ -65,7 +65,8 @@ def snapshot_stream(spark: SparkSession, drop_dir: str, max_files_per_trigger: i
 def file_summaries(rows: DataFrame, hotels: DataFrame) -> DataFrame:
     """One row per snapshot file: its property, dates, label validity, nights and rooms on the books.
 
-    n_nights counts distinct non-NULL nights after the extract date; the rooms
+    Each row is judged by its own label; a file is valid if any row is, and only
+    its valid rows count. n_nights counts distinct non-NULL nights after the extract date; the rooms
     sum takes one row per night (identical repeats count once).
     """
     labelled = rows.join(hotels.select("property_id", "hotel_name"), "property_id", "left").withColumn(
@@ -75,9 +76,9 @@ def file_summaries(rows: DataFrame, hotels: DataFrame) -> DataFrame:
         F.min("property_id").alias("property_id"),
         F.min("extract_date").alias("extract_date"),
         F.min("received_at").alias("received_at"),
-        F.bool_and("is_valid").alias("is_valid"),
+        F.bool_or("is_valid").alias("is_valid"),
     )
-    nights = rows.filter(F.col("stay_date").isNotNull() & (F.col("stay_date") > F.col("extract_date"))).select(
+    nights = labelled.filter(F.col("is_valid") & F.col("stay_date").isNotNull() & (F.col("stay_date") > F.col("extract_date"))).select(
         "snapshot_id", "stay_date", *[null_nan(F.col(c)).alias(c) for c in _MEASURES]
     )
     nights = keep_first(nights, ["snapshot_id"], ["stay_date"], [F.col(c).asc_nulls_last() for c in _MEASURES])
