@@ -43,6 +43,7 @@ NOT_TEXT = set(
     "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice"
     " pagination popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+OTHER_ARTICLES = set("comment comments related replies sponsored".split())  # names of article elements that aren't the page's own
 
 _TAG = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|(/?)([a-zA-Z][^\s/>]*)([^>]*)>)""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -124,7 +125,7 @@ class Page:
                 off.append(i)
             elif attributes and tag not in INLINE:
                 named = {w.lower() for n in _NAMED.findall(attributes) for w in _PART.findall(n)}
-                if named & NOT_TEXT or _HIDDEN.search(attributes):
+                if named & (OTHER_ARTICLES if tag == "article" else NOT_TEXT) or _HIDDEN.search(attributes):
                     off.append(i)
         for kind in ("article", "main", "body"):
             found = [i for i, t in enumerate(self.tags) if t == kind and not any(self.first[o] <= self.first[i] < self.last[o] or o == i for o in off)]
@@ -169,7 +170,9 @@ def template_elements(pages: DataFrame) -> DataFrame:
                 content = int.from_bytes(hashlib.blake2b(page.text(*main).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
                 out.append((site, None, content))
                 out += {(site, h, content) for _, h in page.subtrees(*main)}
-            yield pd.DataFrame(out, columns=["host", "element", "content"]).astype({"element": "Int64"})
+            # An explicit type: with nulls among them the hashes would become floats and lose digits.
+            elements = pd.array([e for _, e, _ in out], dtype="Int64")
+            yield pd.DataFrame({"host": [h for h, _, _ in out], "element": elements, "content": [c for _, _, c in out]})
 
     seen = pages.where("host <> '' and html is not null").select("host", "html").mapInPandas(run, "host string, element bigint, content bigint").distinct()
     counts = materialise(seen.groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= PAGES))
