@@ -53,7 +53,7 @@ def sentiment_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_report(spark: SparkSession, folder: str, path: str) -> str:
-    """Write the nested sentiment report (overview, monthly figures, notable reviews, lag correlation) as JSON."""
+    """Write the sentiment report (overview, monthly figures, notable reviews, lag correlation) as JSON."""
     w = Workload(spark, folder)
     scored = scored_reviews(w)
     from roomcast.sources.store import write_report

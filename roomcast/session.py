@@ -41,19 +41,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="roomcast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job's outputs."""
-    base = ensure_checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    return path
-
-
 def materialise(df):
     """Write `df` once as a Parquet table in a fresh folder under the shared checkpoint folder and read it back.
 

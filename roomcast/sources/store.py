@@ -92,19 +92,16 @@ def append_new_rows(df: DataFrame, root: str, table: str, key: str) -> str:
     return append_rows(df, root, table)
 
 
-def write_report(parts: dict[str, DataFrame], path: str) -> str:
-    """Write a nested JSON report: one record per part, holding that table's rows as an array.
-
-    The parts are summaries (monthly figures, a handful of notable rows), so
-    each part's array is small; the input tables themselves never pass through
-    one task.
-    """
-    from functools import reduce
+def read_all(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows of every complete version of `table`, for tables whose versions add to each other."""
+    versions = _versions(spark, os.path.join(root, table))
+    if not versions:
+        return None
+    return spark.read.parquet(*[os.path.join(root, table, f"v={v}") for v in versions])
 
-    from pyspark.sql import functions as F
 
-    rows = [df.select(F.lit(name).alias("part"), F.struct(*df.columns).alias("row")).select("part", F.to_json("row").alias("row")) for name, df in parts.items()]
-    stacked = reduce(lambda a, b: a.unionByName(b), rows)
-    report = stacked.groupBy("part").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    report.select("part", F.from_json(F.to_json("rows"), "array<string>").alias("rows")).coalesce(1).write.mode("overwrite").json(path)
+def write_report(parts: dict[str, DataFrame], path: str) -> str:
+    """Write a JSON report: a folder per part, with one object per row of that part."""
+    for name, df in parts.items():
+        df.write.mode("overwrite").json(os.path.join(path, name))
     return path

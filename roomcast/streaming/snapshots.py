@@ -104,11 +104,9 @@ def keep_newest(candidates: DataFrame) -> DataFrame:
 FILE_COLUMNS = ["snapshot_id", "property_id", "extract_date", "received_at"]
 
 
-def union_files(state: DataFrame | None, files: DataFrame) -> DataFrame:
-    """Set of seen files keyed by snapshot_id (a re-read file adds nothing)."""
-    files = files.select(*FILE_COLUMNS)
-    merged = files if state is None else state.select(*FILE_COLUMNS).unionByName(files)
-    return merged.groupBy("snapshot_id").agg(
+def unique_files(rows: DataFrame) -> DataFrame:
+    """One row per snapshot file (a re-read file adds nothing)."""
+    return rows.groupBy("snapshot_id").agg(
         F.min("property_id").alias("property_id"), F.min("extract_date").alias("extract_date"), F.min("received_at").alias("received_at")
     )
 
@@ -134,12 +132,13 @@ def latest_snapshot_batch(hotels: DataFrame, root: str, table: str = "latest_sna
 
 
 def seen_files_batch(root: str, table: str = "snapshot_files") -> Callable[[DataFrame, int], None]:
-    """foreachBatch function adding a micro-batch's files to the seen-files table."""
+    """foreachBatch function adding a micro-batch's files to the seen-files table.
+
+    A batch writes only its own files; repeats between batches are removed on reading.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = batch.select(*FILE_COLUMNS)
-        store.write_version(union_files(_previous(spark, root, table, batch_id), files), root, table, version=batch_id)
+        store.write_version(unique_files(batch), root, table, version=batch_id)
 
     return merge
 
@@ -195,7 +194,7 @@ def keep_newest_schema() -> T.StructType:
 def track_lateness(spark: SparkSession, drop_dir: str, state_root: str, checkpoint: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Run (or resume) the stream over `drop_dir` and return lateness per property and month."""
     run_available(snapshot_stream(spark, drop_dir, max_files_per_trigger), seen_files_batch(state_root), checkpoint)
-    files = store.read_latest(spark, state_root, "snapshot_files")
+    files = store.read_all(spark, state_root, "snapshot_files")
     if files is None:
         files = spark.createDataFrame([], T.StructType([f for f in SNAPSHOT_SCHEMA.fields if f.name in FILE_COLUMNS]))
-    return arrival_lateness(files)
+    return arrival_lateness(unique_files(files))

@@ -89,5 +89,7 @@ def test_overview_and_report(spark, scored, tmp_path):
     assert ov.n_reviews == len(TEXTS)
     assert ov.n_positive + ov.n_negative + ov.n_neutral == len(TEXTS)
     path = write_report({"overview": S.sentiment_overview(df), "monthly": S.monthly_sentiment(df)}, str(tmp_path / "report"))
-    lines = [json.loads(line) for f in os.listdir(path) if f.endswith(".json") for line in open(os.path.join(path, f))]
-    assert sorted(p["part"] for p in lines) == ["monthly", "overview"]
+    assert sorted(os.listdir(path)) == ["monthly", "overview"]
+    part = os.path.join(path, "overview")
+    lines = [json.loads(line) for f in os.listdir(part) if f.endswith(".json") for line in open(os.path.join(part, f))]
+    assert [(row["property_id"], row["n_reviews"]) for row in lines] == [("H1", len(TEXTS))]

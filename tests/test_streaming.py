@@ -63,3 +63,5 @@ def test_lateness_counts_each_file_once(spark):
     out = {r.property_id: r for r in S.track_lateness(spark, drop, state, ckpt, max_files_per_trigger=2).collect()}
     assert out["H1"].n_files == 3 and out["H1"].n_late == 1 and out["H1"].max_delay_days == 4
     assert out["H2"].n_files == 2 and out["H2"].n_resent == 0
+    last = S.store.read_latest(spark, state, "snapshot_files")
+    assert [r.snapshot_id for r in last.collect()] == [1]  # a batch writes only its own files
