@@ -9,11 +9,11 @@ log10 probability, beside the score of a plain word-frequency model.
 A text is read as its words, A-Z lower-cased, with one space between and an end
 mark. Null texts count as empty: the end mark alone.
 
-All training texts are counted. Contexts seen in fewer than one of `RARE`
-positions are left out of the trie and their followers count as escapes, so a
-level of the trie has at most `RARE` entries, however large the corpus. Word
-counts have no such bound: they stay in Spark and are joined to the words that
-each block of documents asks for.
+All training texts are counted and no count is left out, however rare. The counts
+stay in Spark: the cost of a byte after its context is worked out there, once for
+each that occurs in any text, and joined to the blocks of documents that hold it,
+as are the word counts. Only the counts of single bytes and of pairs of bytes are
+shared with all tasks.
 """
 
 from __future__ import annotations
@@ -26,17 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.llm.language import hash_fold
-from roomcast.llm.words import hashed_words, in_chunks, mix
+from roomcast.llm.words import hashed_words, in_chunks
 from roomcast.session import materialise
 from roomcast.sources.tables import table_path
 
 ORDER = 5
-RARE = 1 << 22
+NEAR = 2  # bytes of context up to which counts are kept apart from the longer ones
 BLOCK_BYTES = 16_000_000  # text scored together
+TASK = 500_000  # contexts with their next byte worked out together
 END = b"\n"
 END_WORD = 0
-WORD_ROW, CONTEXT_ROW, SIZE_ROW = range(3)
-CACHE_BITS = 21
+WORD_ROW, CONTEXT_ROW = range(2)
 
 _PAD = END * ORDER
 
@@ -77,59 +77,62 @@ class Tally:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
-def count(docs: DataFrame, training: Column) -> DataFrame:
-    """(kind, key, n): words and contexts of the training documents, and the bytes of all."""
+def deal(docs: DataFrame, training: Column) -> DataFrame:
+    """The documents with `training` and their `block`, the blocks of about `BLOCK_BYTES` lying together."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1 + size // BLOCK_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    known = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    return known.repartition(blocks, "block")
+
+
+def count(dealt: DataFrame) -> DataFrame:
+    """(block, kind, key, n): the words and contexts of each block, and how often its training documents have them, which may be never."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, seen, size = Tally(), Tally(), 0
+        tallies: dict[tuple[int, int], Tally] = {}
         for b in batches:
-            size += sum(len(t or "") for t in b["text"])
-            for chunk in in_chunks(b["text"][b["training"]]):
-                words.add(hashed_words(chunk)[0])
-                words.add(np.full(len(chunk), END_WORD, dtype=np.uint64))
-                seen.add(contexts(chunk)[0])
-        for kind, tally in ((WORD_ROW, words), (CONTEXT_ROW, seen)):
+            for (block, training), texts in b.groupby(["block", "training"])["text"]:
+                words, seen = (tallies.setdefault((block, kind), Tally()) for kind in (WORD_ROW, CONTEXT_ROW))
+                for chunk in in_chunks(texts):
+                    for tally, keys in ((words, np.append(hashed_words(chunk)[0], np.full(len(chunk), END_WORD, dtype=np.uint64))), (seen, contexts(chunk)[0])):
+                        tally.add(keys, None if training else np.zeros(len(keys)))
+        for (block, kind), tally in tallies.items():
             keys, n = tally.merge()
+            order = np.argsort(keys)  # like keys side by side take less room when written
+            keys, n = keys[order], n[order]
             for a in range(0, len(keys), 500_000):
-                yield pd.DataFrame({"kind": kind, "key": keys[a : a + 500_000].astype(np.int64), "n": n[a : a + 500_000]})
-        yield pd.DataFrame({"kind": [SIZE_ROW], "key": [0], "n": [size]})
+                yield pd.DataFrame({"block": block, "kind": kind, "key": keys[a : a + 500_000].astype(np.int64), "n": n[a : a + 500_000]})
+
+    return dealt.select("block", "text", "training").mapInPandas(run, "block bigint, kind int, key bigint, n bigint")
+
 
-    rows = docs.select("text", F.coalesce(training, F.lit(False)).alias("training")).mapInPandas(run, "kind int, key bigint, n bigint")
-    return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values at the wanted keys, zero where a key is missing; the keys are sorted."""
+    if not len(keys):
+        return np.zeros((len(wanted), *values.shape[1:]))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[at] == wanted
+    return np.where(found.reshape(-1, *[1] * (values.ndim - 1)), values[at], 0)
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and the sum of each one's counts."""
+    distinct, code = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(code, n, len(distinct))
 
 
 class Trie:
-    """The levels of the context trie as sorted arrays; a level's keys are a context and the byte after it."""
+    """Levels of the context trie as sorted arrays; a level's keys are a context and the byte after it."""
 
-    def __init__(self, rows: pd.DataFrame):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
         self.levels = []
         below = None
-        for level in range(ORDER + 1):
-            own = rows[rows["level"] == level]
-            order = np.argsort(own["key"].to_numpy().astype(np.uint64))
-            key, n = own["key"].to_numpy().astype(np.uint64)[order], own["n"].to_numpy(np.float64)[order]
+        for level, (key, n) in enumerate(levels):
             context, first = np.unique(key >> np.uint64(8), return_index=True)
             add = lambda values: np.add.reduceat(values, first) if len(first) else np.zeros(0)
-            followed, kinds = add(n), add(np.ones(len(n)))
-            if below is None:
-                lost, excluded = np.zeros(len(context)), np.zeros(len(context))
-            else:
-                # The context's own count, less what is left of its followers, fell below the limit.
-                lost = np.maximum(0, self._find(below[0], context, below[1]) - followed)
-                excluded = add(self._find(below[0], key & np.uint64((1 << 8 * level) - 1), below[1]))
-            self.levels.append((key, n, context, np.stack([followed, kinds, lost, excluded], 1)))
+            excluded = np.zeros(len(context)) if below is None else add(find(below[0], key & np.uint64((1 << 8 * level) - 1), below[1]))
+            self.levels.append((key, n, context, np.stack([add(n), add(np.ones(len(n))), excluded], 1)))
             below = key, n
-        self.cached = np.full(1 << CACHE_BITS, np.iinfo(np.uint64).max, dtype=np.uint64)
-        self.cost = np.zeros(1 << CACHE_BITS, dtype=np.float32)
-
-    @staticmethod
-    def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The values at the wanted keys, zero where a key is missing."""
-        if not len(keys):
-            return np.zeros((len(wanted), *values.shape[1:]))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found = keys[at] == wanted
-        return np.where(found.reshape(-1, *[1] * (values.ndim - 1)), values[at], 0)
 
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """log10 probability of each last byte after the bytes before it."""
@@ -137,9 +140,10 @@ class Trie:
         ruled_out, excluded = np.zeros(len(packed)), np.zeros(len(packed))
         for level in range(ORDER, -1, -1):
             key, n, context, stats = self.levels[level]
-            seen = self._find(key, packed & np.uint64((1 << 8 * (level + 1)) - 1), n)
-            followed, kinds, lost, below = self._find(context, (packed & np.uint64((1 << 8 * (level + 1)) - 1)) >> np.uint64(8), stats).T
-            escape = np.maximum(0, kinds - ruled_out) + lost
+            own = packed & np.uint64((1 << 8 * (level + 1)) - 1)
+            seen = find(key, own, n)
+            followed, kinds, below = find(context, own >> np.uint64(8), stats).T
+            escape = np.maximum(0, kinds - ruled_out)
             total = np.maximum(0, followed - excluded) + escape
             use = open_ & (total > 0)
             share = np.where(seen > 0, seen, np.maximum(escape, 0.5)) / np.maximum(total, 0.5)
@@ -148,30 +152,36 @@ class Trie:
             ruled_out, excluded = kinds, below
         return out - np.where(open_, np.log10(np.maximum(1, 256 - ruled_out)), 0)
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text. Recently seen contexts are remembered."""
-        packed, start = contexts(texts)
-        slot = ((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-        cost = self.cost[slot].astype(np.float64)
-        new = np.flatnonzero(self.cached[slot] != packed)
-        if len(new):
-            code, distinct = pd.factorize(packed[new])
-            found = self.log10(distinct)
-            cost[new] = found[code]
-            where = ((distinct * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-            last = np.unique(where[::-1], return_index=True)[1]  # one key for each slot
-            keep = len(where) - 1 - last
-            self.cached[where[keep]], self.cost[where[keep]] = distinct[keep], found[keep]
-        return np.add.reduceat(cost, start)
-
-
-def fit(counted: DataFrame) -> Trie:
-    """The trie of all counted contexts; a level has at most `RARE` entries."""
-    seen = counted.where(F.col("kind") == CONTEXT_ROW)
-    total = seen.agg(F.sum("n")).first()[0] or 0
-    levels = F.array(*(F.struct(F.lit(i).alias("level"), F.col("key").bitwiseAND(F.lit((1 << 8 * (i + 1)) - 1)).alias("key")) for i in range(ORDER + 1)))
-    rows = seen.select(F.explode(levels).alias("l"), "n").groupBy("l.level", "l.key").agg(F.sum("n").alias("n"))
-    return Trie(rows.where(F.col("n") * RARE >= total).toPandas())
+
+def costs(seen: DataFrame) -> DataFrame:
+    """(key, value): the log10 probability of each context's last byte, from the counts (key, n) of all; a count may be 0.
+
+    Contexts that end in the same `NEAR` + 1 bytes are worked out in one task, which
+    thus has all longer contexts that matter to them. The counts after `NEAR` bytes
+    are sent to the tasks that have such contexts; those after fewer bytes, at most
+    one for each pair of bytes, to all.
+    """
+    spark = seen.sparkSession
+    tail = lambda size: F.col("key").bitwiseAND(F.lit((1 << 8 * size) - 1))
+    short = materialise(seen.where("n > 0").groupBy(tail(NEAR + 1).alias("key")).agg(F.sum("n").alias("n")))
+    rows = [short.groupBy(tail(size).alias("key")).agg(F.sum("n").alias("n")).toPandas() for size in range(1, NEAR + 1)]
+    shared = spark.sparkContext.broadcast([summed(r["key"].to_numpy(np.uint64), r["n"].to_numpy(np.float64)) for r in rows])
+
+    last = F.shiftright(tail(NEAR + 2), 8)  # the context's last bytes, one more than `NEAR`
+    task = F.pmod(F.xxhash64(last), F.lit(1 + seen.count() // TASK)).cast("int")
+    full = seen.select(task.alias("task"), F.lit(ORDER).alias("level"), "key", "n")
+    near = F.shiftright(tail(NEAR + 1), 8)
+    asked = full.select("task", near.alias("near")).distinct()
+    lower = short.withColumn("near", near).join(asked, "near").select("task", F.lit(NEAR).alias("level"), "key", "n")
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        key, n, whole = rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy(np.float64), rows["level"].to_numpy() == ORDER
+        taught = whole & (n > 0)
+        longer = [summed(key[taught] & np.uint64((1 << 8 * (level + 1)) - 1), n[taught]) for level in range(NEAR + 1, ORDER + 1)]
+        trie = Trie([*shared.value, summed(key[~whole], n[~whole]), *longer])
+        return pd.DataFrame({"key": key[whole].astype(np.int64), "value": trie.log10(key[whole])})
+
+    return full.union(lower).groupBy("task").applyInPandas(run, "key bigint, value double")
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -180,43 +190,41 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     Per document: doc_id, n_tokens and n_known (words and the end mark, in all and
     seen in training), train_tokens, base_score (word frequencies) and score.
     """
-    counted = materialise(count(docs, training))
-    words = counted.where(F.col("kind") == WORD_ROW).select("key", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    size = counted.where(F.col("kind") == SIZE_ROW).agg(F.sum("n")).first()[0] or 0
-    trie = docs.sparkSession.sparkContext.broadcast(fit(counted))
-    blocks = max(1 + size // BLOCK_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).repartition(blocks, "block")
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted: dict[int, list[np.ndarray]] = {}
-        for b in batches:
-            for block, texts in b.groupby("block")["text"]:
-                wanted.setdefault(block, []).extend(pd.unique(hashed_words(c)[0]) for c in in_chunks(texts))
-        for block, keys in wanted.items():
-            yield pd.DataFrame({"block": block, "key": pd.unique(np.append(np.concatenate(keys), np.uint64(END_WORD))).astype(np.int64)})
-
-    answers = dealt.mapInPandas(ask, "block bigint, key bigint").join(words, "key")
+    dealt = deal(docs, training)
+    counted = materialise(count(dealt))
+    totals = materialise(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    words = totals.where(F.col("kind") == WORD_ROW)
+    total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    cost = costs(totals.where(F.col("kind") == CONTEXT_ROW).select("key", "n"))
+    values = words.select("kind", "key", F.col("n").cast("float").alias("value")).union(cost.select(F.lit(CONTEXT_ROW), "key", F.col("value").cast("float")))
+    answers = counted.select("block", "kind", "key").join(values, ["kind", "key"])
     rest = np.log10(total + 0.5 * (distinct + 1))
 
     def run(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        key = known["key"].to_numpy().astype(np.uint64)
-        order = np.argsort(key)
-        key, n = key[order], known["n"].to_numpy(np.float64)[order]
-        end = Trie._find(key, np.array([END_WORD], dtype=np.uint64), n)[0]
+        tables = []
+        for kind in (WORD_ROW, CONTEXT_ROW):
+            own = known[known["kind"] == kind]
+            key = own["key"].to_numpy().astype(np.uint64)
+            order = np.argsort(key)
+            tables.append((key[order], own["value"].to_numpy(np.float64)[order]))
+        (key, n), (context, cost) = tables
+        end = find(key, np.array([END_WORD], dtype=np.uint64), n)[0]
         out = []
         for chunk in in_chunks(texts["text"]):
             found, first = hashed_words(chunk)
-            seen = Trie._find(key, found, n)
+            seen = find(key, found, n)
             base, hits = (np.append(0, np.cumsum(v)) for v in (np.log10(seen + 0.5) - rest, seen > 0))
             size = np.diff(first) + 1
-            out.append(np.stack([size, np.diff(hits[first]) + (end > 0), np.diff(base[first]) + np.log10(end + 0.5) - rest, trie.value.scores(chunk)], 1))
+            packed, start = contexts(chunk)
+            code, distinct = pd.factorize(packed)
+            matched = np.add.reduceat(find(context, distinct, cost)[code], start)
+            out.append(np.stack([size, np.diff(hits[first]) + (end > 0), np.diff(base[first]) + np.log10(end + 0.5) - rest, matched], 1))
         values = np.concatenate(out) if out else np.zeros((0, 4))
         frame = pd.DataFrame({"doc_id": texts["doc_id"].to_numpy(), "n_tokens": values[:, 0].astype(np.int64), "n_known": values[:, 1].astype(np.int64)})
         return frame.assign(train_tokens=int(total), base_score=values[:, 2], score=values[:, 3])
 
     kind = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(run, kind)
+    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(run, kind)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

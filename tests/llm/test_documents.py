@@ -147,10 +147,19 @@ def test_scores_match_word_counts_and_sum_to_one(spark, docs, rows):
         assert abs(found[i].base_score - want) < 1e-5 * max(1, abs(want)) and found[i].train_tokens == total
         assert found[i].n_tokens == len(words(text)) + 1 and found[i].n_known == sum(w in counts for w in [*words(text), None])
         assert np.isfinite(found[i].score) and found[i].score < 0
-    trie = scoring.fit(scoring.count(docs, F.lit(True)))
-    for context in (b"\n\n\n\n\n", b"new1 ", b"zzzzz", b"one\n\n"):
-        before = int.from_bytes(context, "big") << 8
-        assert (10 ** trie.log10(np.array([before | b for b in range(256)], dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-6)
+    seen = scoring.count(scoring.deal(docs, F.lit(True))).where(F.col("kind") == scoring.CONTEXT_ROW).select("key", "n")
+    befores = [int.from_bytes(context, "big") << 8 for context in (b"\n\n\n\n\n", b"new1 ", b"zzzzz", b"one\n\n")]
+    asked = spark.createDataFrame([(before | b, 0) for before in befores for b in range(256)], "key long, n long")
+    cost = {r.key: r.value for r in scoring.costs(seen.union(asked).groupBy("key").agg(F.sum("n").alias("n"))).collect()}
+    for before in befores:
+        assert sum(10 ** cost[before | b] for b in range(256)) == pytest.approx(1, abs=1e-6)
+
+
+def test_rare_contexts_count_in_a_large_table(spark):
+    rows = [(0, "ab " * 1_700_000), (1, "quick zebra"), (2, "quick zebra")]
+    found = {r.doc_id: r for r in scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 2).collect()}
+    # One of two texts begins with q; each later byte is the only one known after those before it.
+    assert found[2].score == pytest.approx(np.log10(1 / 4) + 11 * np.log10(1 / 2))
 
 
 def test_bounds_and_best_fit():
