@@ -6,6 +6,10 @@ texts of the others. A text's language is the one whose codeword loses least
 against the classifiers' answers, each weighted by how well it separates the
 languages; a small lead over the second best flags the text as ambiguous.
 
+A text further from its language's codeword, or with stranger n-grams, than
+labelled texts of its length are is in none of the languages. How far those lie
+is measured on texts that the measuring model hasn't seen.
+
 The n-gram counts cover every training text. They are kept in `SLOTS` hashed
 slots per language, so the model's size depends on the number of languages only.
 """
@@ -29,6 +33,8 @@ SLOTS = 1 << SLOT_BITS
 GRAMS = 3  # n-grams of one to so many letters
 UNKNOWN = "und"
 SMOOTHING = 0.5
+REACH = 3  # times the distance from the median of labelled texts to their lowest hundredth; what lies lower is in no known language
+ENOUGH = 20  # labelled texts of a language and length from which that is measured
 LEAD = 0.1  # of the probability; a smaller lead over the second language is ambiguous
 
 
@@ -58,22 +64,27 @@ def slots(text: str) -> Iterator[np.ndarray]:
                 yield (h * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS)
 
 
+def labelled(docs: DataFrame) -> DataFrame:
+    """half (0 or 1, by the text), lang and text of the documents that have both."""
+    return docs.where("lang is not null and text is not null").select(F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"), "lang", "text")
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """(lang, slot, n) over all documents that have a language."""
+    """(half, lang, slot, n) over all documents that have a language, each in one half of them."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, np.ndarray] = {}
+        counts: dict[tuple[int, str], np.ndarray] = {}
         for b in batches:
-            for lang, texts in b.groupby("lang")["text"]:
-                n = counts.setdefault(lang, np.zeros(SLOTS, np.int64))
+            for key, texts in b.groupby(["half", "lang"])["text"]:
+                n = counts.setdefault(key, np.zeros(SLOTS, np.int64))
                 for found in slots(" ".join(texts)):
                     n += np.bincount(found, minlength=SLOTS)
-        for lang, n in counts.items():
+        for (half, lang), n in counts.items():
             used = np.flatnonzero(n)
-            yield pd.DataFrame({"lang": lang, "slot": used, "n": n[used]})
+            yield pd.DataFrame({"half": half, "lang": lang, "slot": used, "n": n[used]})
 
-    part = docs.where("lang is not null and text is not null").select("lang", "text").mapInPandas(run, "lang string, slot int, n bigint")
-    return part.groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+    part = labelled(docs).mapInPandas(run, "half int, lang string, slot int, n bigint")
+    return part.groupBy("half", "lang", "slot").agg(F.sum("n").alias("n"))
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -95,7 +106,11 @@ def codewords(languages: int) -> np.ndarray:
 class Model:
     """The fitted binary classifiers and the codewords they answer to."""
 
-    def __init__(self, counts: pd.DataFrame):
+    def __init__(self, counts: pd.DataFrame, limits: pd.DataFrame | None = None):
+        """`counts` has lang, slot and n; `limits` is what `measure` gives, without it no text is too far away."""
+        counts = counts.groupby(["lang", "slot"], as_index=False)["n"].sum()
+        self.limits = {} if limits is None else {lang: g.sort_values("length") for lang, g in limits.groupby("lang")}
+        self.least: dict[tuple[str, int], np.ndarray] = {}
         self.languages = sorted(counts["lang"].unique())
         grid = np.full((len(self.languages), SLOTS), 0.0)
         grid[np.searchsorted(self.languages, counts["lang"]), counts["slot"]] = counts["n"]
@@ -109,44 +124,85 @@ class Model:
         margin = (expected * self.code).min(0) if self.code.shape[1] else np.zeros(0)
         self.trust = np.maximum(margin, 0.05 * max(1e-9, margin.max(initial=0))).astype(np.float64)
         self.trust /= max(1e-9, self.trust.sum())
+        # The last column tells how much more often a gram occurs in the languages than if all were as frequent.
+        usual = np.log(share.mean(0) * SLOTS) if self.languages else np.zeros(SLOTS)
+        self.weight = np.column_stack([self.weight, usual.astype(np.float32)])
         # Whole rows of eight floats are the quickest to gather and add.
         self.weight = np.ascontiguousarray(np.pad(self.weight, ((0, 0), (0, -self.weight.shape[1] % 8))))
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """(language, probability, ambiguous)."""
+    def decode(self, text: str | None) -> tuple[int, np.ndarray, int, np.ndarray]:
+        """(nearest language, each one's probability, grams, the text's nearness to the codeword and to the languages' grams)."""
         total, n = np.zeros(self.weight.shape[1]), 0
         for found in slots(text or ""):
             total += np.ones(len(found), np.float32) @ self.weight.take(found, 0)
             n += len(found)
         if not n or not self.languages:
-            return UNKNOWN, 0.0, True
-        answer = total[: self.code.shape[1]] / np.sqrt(n)  # evidence grows with the text, less than its overlapping grams suggest
+            return 0, np.zeros(0), 0, np.zeros(2)
+        bits = self.code.shape[1]
+        answer = total[:bits] / np.sqrt(n)  # evidence grows with the text, less than its overlapping grams suggest
         loss = (np.logaddexp(0, -answer * self.code) * self.trust).sum(1)
         chance = np.exp(loss.min() - loss)
         chance /= chance.sum()
         best = int(chance.argmax())
+        return best, chance, n, np.array([(total[:bits] * self.code[best] * self.trust).sum(), total[bits]]) / n
+
+    def lowest(self, lang: str, length: int) -> np.ndarray:
+        """The least nearness of a text in the language whose number of grams has `length` bits."""
+        if lang not in self.limits:
+            return np.full(2, -np.inf)
+        if (lang, length) not in self.least:
+            self.least[lang, length] = self._lowest(self.limits[lang], length)
+        return self.least[lang, length]
+
+    @staticmethod
+    def _lowest(known: pd.DataFrame, length: int) -> np.ndarray:
+        middle = known.iloc[int((known["length"] - length).abs().argmin())]
+        scatter = 2 ** ((known["length"] - length) / 2)  # halves with four times the text; the widest of all lengths counts
+        return np.array([middle[c][1] - REACH * max(s * (mid - low) for s, (low, mid) in zip(scatter, known[c])) for c in ("code", "grams")])
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """(language, probability, ambiguous)."""
+        best, chance, n, near = self.decode(text)
+        if not n or (near < self.lowest(self.languages[best], n.bit_length())).any():
+            return UNKNOWN, 0.0, True
         lead = chance[best] - np.delete(chance, best).max(initial=0.0)
         return self.languages[best], float(chance[best]), bool(lead < LEAD)
 
 
+def measure(texts: DataFrame, model: Model) -> DataFrame:
+    """How near labelled texts lie to their language, by lang and length (bits of the number of grams): lowest hundredth and median."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [(lang, *shared.value.decode(t)) for lang, t in zip(b["lang"], b["text"])]
+            out = [(lang, n.bit_length(), *near) for lang, best, _, n, near in found if n and shared.value.languages[best] == lang]
+            yield pd.DataFrame(out, columns=["lang", "length", "code", "grams"])
+
+    near = texts.select("lang", "text").mapInPandas(run, "lang string, length int, code double, grams double")
+    return near.groupBy("lang", "length").agg(*(F.percentile_approx(c, [0.01, 0.5]).alias(c) for c in ("code", "grams")), F.count(F.lit(1)).alias("n")).where(F.col("n") >= ENOUGH)
+
+
 def fit(docs: DataFrame) -> Model:
     """Learn from all documents with text and language; the counts sent here are bounded by languages times SLOTS."""
-    return Model(count_grams(docs).toPandas())
+    counts = count_grams(docs).toPandas()
+    return Model(counts, measure(labelled(docs).where("half = 1"), Model(counts[counts["half"] == 0])).toPandas())
 
 
-def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """Per document: doc_id, lang_pred, score (0 to 1) and whether the decision is ambiguous.
+def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per document: the columns `keep`, lang_pred, score (0 to 1) and whether the decision is ambiguous.
 
-    A null text or one without a letter is `und` with score 0.
+    A null text, one without a letter or one in no known language is `und` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [shared.value.predict(t) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"]} | {c: [f[i] for f in found] for i, c in enumerate(("lang_pred", "score", "ambiguous"))})
+            yield b[[*keep]].assign(**{c: [f[i] for f in found] for i, c in enumerate(("lang_pred", "score", "ambiguous"))})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, lang_pred string, score double, ambiguous boolean")
+    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInPandas(run, f"{fields}, lang_pred string, score double, ambiguous boolean")
 
 
 def hash_fold(folds: int) -> F.Column:
@@ -162,6 +218,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose text is in a language the labelled ones teach; texts without letters go."""
-    known = predict(docs.select("doc_id", "text"), fit(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text", "lang", "source", "n_chars")
+    """The documents whose text is in a language the labelled ones teach; one without a label gets the language found."""
+    known = predict(docs, fit(docs), ("doc_id", "text", "lang", "source", "n_chars")).where(F.col("lang_pred") != UNKNOWN)
+    return known.select("doc_id", "text", F.coalesce("lang", "lang_pred").alias("lang"), "source", "n_chars")

@@ -115,6 +115,16 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in language.predict(odd, language.fit(docs.limit(0))).collect()] == ["und"] * 3
 
 
+def test_texts_in_unknown_languages_are_left_out(spark):
+    random.seed(6)
+    sounds = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ich"], "dd": ["zwy", "prz", "ecj"], "ee": ["жи", "во", "ща"]}  # invented languages
+    say = lambda lang: " ".join("".join(random.choices(sounds[lang], k=3)) for _ in range(12))
+    rows = [(i, say(lang), lang if i < 400 else None, "s", None) for i, lang in enumerate(["aa", "bb"] * 250)]
+    rows += [(1000 + i, say(lang), None, "s", None) for i, lang in enumerate(["dd", "ee"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id: r.lang for r in language.keep_known_languages(spark, docs, "").collect()} == {i: ["aa", "bb"][i % 2] for i in range(500)}
+
+
 def test_codewords_differ():
     for n in (2, 4, 6, 7, 30):
         code = language.codewords(n)
