@@ -7,8 +7,9 @@ own range and the two beside it, and the best of all curves are merged. Ranges
 are shares of the line, not fixed lengths, because in many dimensions a share of
 all vectors is about as near as the nearest; large ranges are split over tasks.
 
-Null and zero vectors, vectors holding null or non-finite components and those
-of another length than the longest take no part.
+Vectors are compared with those of their own length; each length has its own
+curves and ranges. Null and zero vectors and those holding null or non-finite
+components take no part.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ class Curves:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's nearest other vectors found, by Euclidean distance in double precision.
+    """(query_id, rank, vec_id, score): each query's nearest other vectors found, of the same length, by Euclidean distance in double precision.
 
     `vectors` has vec_id and embedding. Equal distances rank by vec_id.
     """
@@ -80,41 +81,42 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, curves: int
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(sound & F.col("vec_id").isNotNull())
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x) / F.size("embedding")
-    length, n, scale = usable.agg(F.max(F.size("embedding")), F.count(F.lit(1)), F.avg(F.sqrt(square))).first()
+    sizes = usable.groupBy(F.size("embedding").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.avg(F.sqrt(square)).alias("scale")).collect()
     shape = "query_id bigint, vec_id bigint, score double"
-    if not n:
+    if not sizes:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    usable = usable.where(F.size("embedding") == length)
-    walk = Curves(length, scale, curves)
+    walks = {r["length"]: Curves(r["length"], r["scale"], curves) for r in sizes}
+
+    def by_length(b: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
+        yield from b.groupby(b["embedding"].map(len))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            if len(b):
-                yield pd.DataFrame({"keys": list(walk.keys(np.stack(b["embedding"])).T)})
-
-    # Each curve's cuts: at most `ranges` numbers, from all vectors.
-    ranges = int(max(1, min(ranges, n // LEAST)))
-    keys = usable.select("embedding").mapInPandas(place, "keys array<bigint>").select(F.posexplode("keys").alias("curve", "key"))
-    shares = [i / ranges for i in range(1, ranges)] or [1.0]
-    cuts = {r["curve"]: np.unique(r["cuts"]) for r in keys.groupBy("curve").agg(F.percentile_approx("key", shares, 100 * ranges).alias("cuts")).collect()}
-    splits = int(1 + n // ranges // PART)
+            for length, part in by_length(b):
+                yield pd.DataFrame({"length": length, "keys": list(walks[length].keys(np.stack(part["embedding"])).T)})
+
+    # Each curve's cuts: at most `ranges` numbers, from all vectors of the length.
+    parts = {r["length"]: int(max(1, min(ranges, r["n"] // LEAST))) for r in sizes}
+    keys = usable.select("embedding").mapInPandas(place, "length int, keys array<bigint>").select("length", F.posexplode("keys").alias("curve", "key"))
+    shares = sorted({i / n for n in parts.values() for i in range(1, n)}) or [1.0]
+    own = {length: np.searchsorted(shares, [i / n for i in range(1, n)] or [shares[-1]]) for length, n in parts.items()}
+    rows = keys.groupBy("length", "curve").agg(F.percentile_approx("key", shares, 100 * ranges).alias("cuts")).collect()
+    cuts = {(r["length"], r["curve"]): np.unique(np.array(r["cuts"])[own[r["length"]]]) for r in rows}
+    splits_of = {r["length"]: int(1 + r["n"] // parts[r["length"]] // PART) for r in sizes}
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Every vector once per curve, into one split of its range; queries into every split of three ranges."""
         for b in batches:
-            for a in range(0, len(b), 1000):
-                part = b.iloc[a : a + 1000]
-                if not len(part):
-                    continue
-                vectors = np.stack(part["embedding"])
+            for length, part in ((n, g.iloc[a : a + 1000]) for n, g in by_length(b) for a in range(0, len(g), 1000)):
+                vectors, splits = np.stack(part["embedding"]), splits_of[length]
                 ids, asks, packed = part["vec_id"].to_numpy(), part["asks"].to_numpy(bool), np.array([v.tobytes() for v in vectors], dtype=object)
-                for curve, key in enumerate(walk.keys(vectors)):
-                    at = np.searchsorted(cuts[curve], key, side="right")
+                for curve, key in enumerate(walks[length].keys(vectors)):
+                    at = np.searchsorted(cuts[length, curve], key, side="right")
                     split = (ids * 2654435761 >> 7) % splits
-                    yield pd.DataFrame({"curve": curve, "range": at, "split": split, "asks": False, "vec_id": ids, "vector": packed})
+                    yield pd.DataFrame({"length": length, "curve": curve, "range": at, "split": split, "asks": False, "vec_id": ids, "vector": packed})
                     for step in (-1, 0, 1):
                         for s in range(splits if asks.any() else 0):
-                            yield pd.DataFrame({"curve": curve, "range": at[asks] + step, "split": s, "asks": True, "vec_id": ids[asks], "vector": packed[asks]})
+                            yield pd.DataFrame({"length": length, "curve": curve, "range": at[asks] + step, "split": s, "asks": True, "vec_id": ids[asks], "vector": packed[asks]})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         asks = rows["asks"].to_numpy(bool)
@@ -130,8 +132,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, curves: int
             out.append(pd.DataFrame({"query_id": q, "vec_id": own[best], "score": score[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    dealt = usable.mapInPandas(deal, "curve int, range int, split int, asks boolean, vec_id bigint, vector binary")
-    found = dealt.groupBy("curve", "range", "split").applyInPandas(compare, shape).distinct()
+    dealt = usable.mapInPandas(deal, "length int, curve int, range int, split int, asks boolean, vec_id bigint, vector binary")
+    found = dealt.groupBy("length", "curve", "range", "split").applyInPandas(compare, shape).distinct()
     best = F.slice(F.array_sort(F.collect_list(F.struct("score", "vec_id"))), 1, k)  # at most k per curve, range and split
     ranked = materialise(found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "b")))
     return ranked.select("query_id", (F.col("rank") + 1).cast("int").alias("rank"), "b.vec_id", "b.score")

@@ -72,3 +72,11 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 600 and found.query_id.max() < 3000
     assert found[found.query_id == 50].sort_values("rank").vec_id.tolist() == list(range(51, 61))
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_each_length_have_neighbours(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, random.normal(size=8 if i < 600 else 9).tolist()) for i in range(640)] + [(9000, [1.0] * 10)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).toPandas()
+    assert found.groupby("query_id").size().to_dict() == {q: 10 for q in range(0, 601, 100)}
+    assert ((found.query_id < 600) == (found.vec_id < 600)).all()
