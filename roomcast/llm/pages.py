@@ -7,8 +7,9 @@ hashing element subtrees and counting, per host and in Spark, on how many
 different pages each occurs; one that recurs on many is deleted from all.
 
 Copies of a page count once, so an article doesn't become a template by being
-copied, and single paragraphs of an article are never taken for one. A null page
-or one without article text has an empty text.
+copied. Headings within an article are never taken for template elements, as many
+articles have a "Conclusion". A null page or one without article text has an empty
+text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from roomcast.session import materialise
 from roomcast.sources.tables import table_path
 
 PAGES = 5  # different pages on which a template element occurs, at least
-SHARE = 0.1  # of the host's different pages, at least; this bounds a host's template elements
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
@@ -35,7 +35,8 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 HEAD = set("base link meta noscript script style template title".split())
 DROPPED = set("aside button canvas dialog fieldset footer form head iframe menu nav noscript object select svg template".split())
 GROUPS = set("aside center details div dl figure footer form header nav ol section table ul".split())
-LEAVES = set("address blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+LEAVES = set("address blockquote p pre".split())
 # A start tag that ends an open element of the given kinds, unless one of the second kind stands between.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "table tr"), "th": ("td th", "table tr"), "option": ("option", "select")}
 ENDS = {k: (set(a.split()), set(b.split())) for k, (a, b) in ENDS.items()}
@@ -146,7 +147,7 @@ class Page:
         article = any(t in ("article", "main") for t in self.tags)
         for i, tag in enumerate(self.tags):
             a, z = self.first[i], self.last[i]
-            if (tag in GROUPS or (tag in LEAVES and not article)) and any(s <= a and z <= e for s, e in ranges) and not any(self.first[o] <= a and z <= self.last[o] for o in off):
+            if (tag in GROUPS or tag in LEAVES or (tag in HEADINGS and not article)) and any(s <= a and z <= e for s, e in ranges) and not any(self.first[o] <= a and z <= self.last[o] for o in off):
                 events = self.events[a:z]
                 if any(e[0] and e[1].strip() for e in events):
                     whole = tag + "".join("\0" + e[1] if e[0] else "\1" + e[1] for e in events)
@@ -159,31 +160,32 @@ def host(url: str) -> F.Column:
 
 
 def template_elements(pages: DataFrame) -> DataFrame:
-    """(host, elements): hashes of the element subtrees that recur across many pages of the host."""
+    """(host, digest, elements): for each page that has some, the hashes of its elements that recur on other pages of the host.
+
+    `pages` has host, html and its digest, which stands for the page.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for site, source in zip(b["host"], b["html"]):
+            for site, digest, source in zip(b["host"], b["digest"], b["html"]):
                 page = Page(source)
                 main = page.main()
                 content = int.from_bytes(hashlib.blake2b(page.text(*main).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-                out.append((site, None, content))
-                out += {(site, h, content) for _, h in page.subtrees(*main)}
-            # An explicit type: with nulls among them the hashes would become floats and lose digits.
-            elements = pd.array([e for _, e, _ in out], dtype="Int64")
-            yield pd.DataFrame({"host": [h for h, _, _ in out], "element": elements, "content": [c for _, _, c in out]})
+                out += {(site, digest, h, content) for _, h in page.subtrees(*main)}
+            yield pd.DataFrame(out, columns=["host", "digest", "element", "content"])
 
-    seen = pages.where("host <> '' and html is not null").select("host", "html").mapInPandas(run, "host string, element bigint, content bigint").distinct()
-    counts = materialise(seen.groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= PAGES))
-    all_ = counts.where("element is null").select("host", F.col("n").alias("pages"))
-    often = counts.where("element is not null").join(all_, "host").where(F.col("n") >= SHARE * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_set("element").alias("elements"))
+    kind = "host string, digest binary, element bigint, content bigint"
+    seen = materialise(pages.where("host <> '' and html is not null").select("host", "digest", "html").mapInPandas(run, kind))
+    counts = seen.select("host", "element", "content").distinct().groupBy("host", "element").agg(F.count(F.lit(1)).alias("n"))
+    often = materialise(counts.where(F.col("n") >= PAGES).select("host", "element"))
+    # An element of a large host stands on many pages; if the join is not a broadcast, Spark splits such keys.
+    return seen.join(broadcast_if_bounded(often), ["host", "element"]).groupBy("host", "digest").agg(F.collect_set("element").alias("elements"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url and the main `text`."""
-    hosted = pages.select("page_id", "url", "html", host("url").alias("host"))
+    hosted = pages.select("page_id", "url", "html", host("url").alias("host"), F.unhex(F.md5("html")).alias("digest"))
     templates = broadcast_if_bounded(materialise(template_elements(hosted)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,7 +200,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                 texts.append(page.text(ranges, off))
             yield b[["page_id", "url"]].assign(text=texts)
 
-    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "elements").mapInPandas(run, "page_id bigint, url string, text string")
+    return hosted.join(templates, ["host", "digest"], "left").select("page_id", "url", "html", "elements").mapInPandas(run, "page_id bigint, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,14 @@ def test_main_text_without_template(spark):
     assert found[200] == found[201] == "" and len(found) == len(rows)
 
 
+def test_template_elements_of_a_large_host(spark):
+    """Made-up pages: a block on 6 of 100 pages, a notice on all, and a heading that many articles have."""
+    page = "<article><h2>Conclusion</h2><p>Story {}</p>{}<p>We moved house</p></article>"
+    rows = [(i, "http://a.example/", page.format(i, "<div>Made in <b>spring</b></div>" if i < 6 else "")) for i in range(100)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Conclusion Story {i}" for i in range(100)}
+
+
 def test_archive_records_refer_to_their_source(spark, tmp_path):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Made-Up: yes\r\n\r\n<p>caf\xe9</p>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", block, "sha1:ABC"), ("<urn:uuid:2>", None, None, None, None), (None, None, None, block, None)]
