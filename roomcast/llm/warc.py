@@ -6,11 +6,13 @@ text. Record ids follow from the response's id and the record's type, so a rerun
 gives the same archive.
 
 A response without an id can't be referred to and gives no records. A response
-that isn't text, or is empty, gives a conversion with an empty block.
+that isn't text, is empty or is compressed in a way unknown here gives a conversion
+with an empty block.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +24,53 @@ from roomcast.llm.pages import Page
 BREAK = "\r\n"
 
 
+def unchunked(body: bytes) -> bytes:
+    """The body without its chunk sizes; as it is if it has none, as archives may keep the header of a body already joined."""
+    parts, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        size = body[at : end if end >= 0 else len(body)].partition(b";")[0].strip()
+        if not size or size.strip(b"0123456789abcdefABCDEF"):
+            return b"".join(parts) if parts else body
+        n = int(size, 16)
+        if not n or end < 0:
+            break
+        parts.append(body[end + 2 : end + 2 + n])
+        at = end + 2 + n + 2
+    return b"".join(parts)
+
+
+def inflated(body: bytes, kinds: tuple[int, ...]) -> bytes:
+    """The body decompressed by the first of zlib's window sizes that fits, as far as it goes; as it is if none fits."""
+    for kind in kinds:
+        parts, rest, whole = [], body, False
+        try:
+            while rest:  # a body may hold several compressed members
+                d = zlib.decompressobj(kind)
+                parts.append(d.decompress(rest))
+                rest, whole = d.unused_data, whole or d.eof
+        except zlib.error:
+            pass
+        if whole or any(parts):
+            return b"".join(parts)
+    return body
+
+
+def decoded(body: bytes, fields: dict[str, str]) -> bytes | None:
+    """The body without the transfer and content encodings that the headers name, last one first; None if one is unknown."""
+    codings = ",".join(fields.get(k, "") for k in ("content-encoding", "transfer-encoding")).lower().split(",")
+    for coding in reversed([c.strip() for c in codings]):
+        if coding == "chunked":
+            body = unchunked(body)
+        elif coding in ("gzip", "x-gzip"):
+            body = inflated(body, (31,))
+        elif coding == "deflate":
+            body = inflated(body, (15, -15))
+        elif coding not in ("", "identity"):
+            return None
+    return body
+
+
 def plain_text(block: bytes | None) -> str:
     """The text of an HTTP response; of HTML, the page's main text."""
     head, _, body = (block or b"").partition(b"\r\n\r\n")
@@ -29,6 +78,9 @@ def plain_text(block: bytes | None) -> str:
     kind, _, rest = fields.get("content-type", "text/html").partition(";")
     if not kind.strip().lower().startswith(("text/", "application/xhtml")):
         return ""
+    body = decoded(body, fields)
+    if body is None:
+        return ""
     charset = rest.lower().partition("charset=")[2].strip(" \"'") or "utf-8"
     try:
         text = body.decode(charset, "replace")

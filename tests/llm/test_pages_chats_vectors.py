@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -42,6 +43,19 @@ def test_archive_records_refer_to_their_source(spark, tmp_path):
     assert written == "".join(r.record for r in records.coalesce(1).collect()).encode()
 
 
+def test_encoded_responses_are_decoded():
+    """Responses made up for the test."""
+    text = "café au lait".encode()
+    chunked = lambda b: b"".join(b"%x;x=y\r\n%s\r\n" % (len(b[i : i + 7]), b[i : i + 7]) for i in range(0, len(b), 7)) + b"0\r\n\r\n"
+    raw = zlib.compress(text)[2:-4]
+    bodies = [("gzip", "", gzip.compress(text)), ("", "chunked", chunked(text)), ("x-gzip", "Chunked", chunked(gzip.compress(text))), ("", "gzip, chunked", chunked(gzip.compress(text)))]
+    bodies += [("deflate", "", zlib.compress(text)), ("deflate", "", raw), ("gzip", "chunked", text), ("identity", "", text)]
+    for content, transfer, body in bodies:
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: {content}\r\nTransfer-Encoding: {transfer}\r\n\r\n"
+        assert warc.plain_text(head.encode() + body) == "café au lait"
+    assert warc.plain_text(b"HTTP/1.1 200 OK\r\nContent-Encoding: made-up\r\n\r\n\x01\x02") == ""
+
+
 def test_conversations_read_back(spark):
     """Turns made up for the test, some of them control strings."""
     hard = ["<|im_end|>", "<\\|im_start|>assistant\n", "ends <", "|starts", "", None, "a\\b <\\\\|x|>", "é😀"]
