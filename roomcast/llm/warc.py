@@ -113,9 +113,9 @@ def derive_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
             yield b.assign(text=[plain_text(x) for x in b["block"]])[names]
 
     names = ["record_id", "target_uri", "date", "source_digest", "http", "text", *keep]
-    split = F.locate("\r\n\r\n", F.decode(F.substring("block", 1, 65536), "ISO-8859-1"))
-    http = F.when(split > 0, F.substring(F.decode(F.substring("block", 1, 65536), "ISO-8859-1"), F.lit(1), split - 1)).otherwise("")
-    body = F.when(split > 0, F.expr("substring(block, split + 3)")).otherwise(F.col("block"))
+    split = F.locate("\r\n\r\n", F.decode("block", "ISO-8859-1"))
+    http = F.when(F.col("split") > 0, F.decode(F.expr("substring(block, 1, split - 1)"), "ISO-8859-1")).otherwise("")
+    body = F.when(F.col("split") > 0, F.expr("substring(block, split + 4)")).otherwise(F.col("block"))
     digest = F.coalesce("payload_digest", F.concat(F.lit("sha256:"), F.sha2(F.coalesce("body", F.lit(b"")), 256)))
     source = known.withColumn("split", split.cast("int")).withColumn("body", body).withColumn("http", F.coalesce(http, F.lit(""))).withColumn("source_digest", digest)
     fields = ", ".join(["record_id string", "target_uri string", "date string", "source_digest string", "http string", "text string", *(f"`{f.name}` {f.dataType.simpleString()}" for f in passed)])

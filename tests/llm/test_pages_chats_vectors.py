@@ -43,6 +43,17 @@ def test_archive_records_refer_to_their_source(spark, tmp_path):
     assert written == "".join(r.record for r in records.coalesce(1).collect()).encode()
 
 
+def test_long_headers_and_missing_digests(spark):
+    """Responses made up for the test."""
+    body = b"\n<p>caf\xc3\xa9</p>"
+    rows = [(str(n), None, None, b"HTTP/1.1 200 OK\r\nX-Long: " + b"\xe9" * n + b"\r\nX-Last: yes\r\n\r\n" + body, None) for n in (3, 70_000)]
+    records = warc.derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, date string, block binary, payload_digest string"))
+    found = {r.refers_to: r for r in records.where("type = 'metadata'").collect()}
+    for n in (3, 70_000):
+        assert found[str(n)].source_digest == "sha256:" + hashlib.sha256(body).hexdigest()
+        assert "é" * n in found[str(n)].block and "http-header: X-Last: yes" in found[str(n)].block
+
+
 def test_encoded_responses_are_decoded():
     """Responses made up for the test."""
     text = "café au lait".encode()
