@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 WORD = r"[^\x20\x09-\x0D]+"  # the same rule as a pattern for Spark's functions
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,19 +42,27 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes of all words of all texts in order, index of each text's first word plus the total at the end)."""
+def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes of all texts with a space after each, starts and ends of all words, index of each text's first word plus the total at the end)."""
     data = np.frombuffer(b" ".join(texts).lower() + b" ", dtype=np.uint8)
+    edge = np.flatnonzero(np.diff(_SPACE[data], prepend=True))  # starts and ends alternate
+    at = np.cumsum([0] + [len(t) + 1 for t in texts])
+    return data, edge[0::2], edge[1::2], np.searchsorted(edge[0::2], at)
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes."""
     n = len(data)
     power, inverse = _powers(1 << max(16, (n - 1).bit_length()))
-    space = _SPACE[data]
-    edge = np.flatnonzero(np.diff(space, prepend=True))  # starts and ends alternate
-    start, end = edge[0::2], edge[1::2]
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE[data] * power[:n], out=total[1:])
-    words = mix((total[end] - total[start]) * inverse[start])
-    at = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return words, np.searchsorted(start, at)
+    return mix((total[end] - total[start]) * inverse[start])
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all words of all texts in order, index of each text's first word plus the total at the end)."""
+    data, start, end, first = word_spans(texts)
+    return hash_spans(data, start, end), first
 
 
 def in_chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
