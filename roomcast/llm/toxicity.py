@@ -17,6 +17,7 @@ Null texts and texts without words are one empty window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from roomcast.sources.tables import table_path
 
 WINDOW, STEP = 32, 24  # words in a window, and between the starts of two
 SAMPLE = 2_000  # texts learnt from for each label, at most
-SAMPLE_BYTES = 20_000  # longer texts are not learnt from
+SAMPLE_BYTES = 10_000  # longer texts are not learnt from
 THRESHOLD = 0.3
 FORGET = 0.3  # share of words read by their spelling only while learning
 COMMON = 4  # texts learnt from that hold a word, at least, for it to get a vector of its own
@@ -233,7 +234,7 @@ def learn(texts: list[bytes], labels: np.ndarray, seed: int = 1) -> Network:
     return net
 
 
-def sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
+def sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """text and toxic of at most `SAMPLE` different texts with each label, none longer than `SAMPLE_BYTES`.
 
     `labels` has doc_id and toxic; rows without a label or text are left out.
@@ -243,13 +244,18 @@ def sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     known = known.groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"))
     zero, one = (known.where(F.col("toxic") == label).orderBy("hash").limit(SAMPLE) for label in (0, 1))
     chosen = materialise(zero.union(one).select("doc_id", "toxic"))
-    return short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toPandas()
+    return short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Network:
-    """Learn from the labelled ones of the documents."""
-    known = sample(docs, labels)
-    return learn([t.encode() for t in known["text"]], known["toxic"].to_numpy(np.float64))
+    """Learn from the labelled ones of the documents, in one task, as the sample is bounded."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches]).sort_values(["text", "toxic"])
+        yield pd.DataFrame({"network": [pickle.dumps(learn([t.encode() for t in known["text"]], known["toxic"].to_numpy(np.float64)))]})
+
+    made = sample(docs, labels).repartition(1).mapInPandas(run, "network binary").first()
+    return pickle.loads(made["network"]) if made else learn([], np.zeros(0))
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
