@@ -7,7 +7,7 @@ against the classifiers' answers, each weighted by how well it separates the
 languages; a small lead over the second best flags the text as ambiguous.
 
 A text further from its language's codeword, or with stranger n-grams, than
-labelled texts of its length are is in none of the languages. How far those lie
+labelled texts of its length are may be in none of the languages. How far those lie
 is measured on texts that the measuring model hasn't seen.
 
 The n-gram counts cover every training text. They are kept in `SLOTS` hashed
@@ -160,13 +160,14 @@ class Model:
         scatter = 2 ** ((known["length"] - length) / 2)  # halves with four times the text; the widest of all lengths counts
         return np.array([middle[c][1] - REACH * max(s * (mid - low) for s, (low, mid) in zip(scatter, known[c])) for c in ("code", "grams")])
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """(language, probability, ambiguous)."""
+    def predict(self, text: str | None) -> tuple[str, float, bool, bool]:
+        """(nearest language, probability, ambiguous, as near to it as labelled texts are)."""
         best, chance, n, near = self.decode(text)
-        if not n or (near < self.lowest(self.languages[best], n.bit_length())).any():
-            return UNKNOWN, 0.0, True
+        if not n:
+            return UNKNOWN, 0.0, True, False
         lead = chance[best] - np.delete(chance, best).max(initial=0.0)
-        return self.languages[best], float(chance[best]), bool(lead < LEAD)
+        near_enough = (near >= self.lowest(self.languages[best], n.bit_length())).all()
+        return self.languages[best], float(chance[best]), bool(lead < LEAD), bool(near_enough)
 
 
 def measure(texts: DataFrame, model: Model) -> DataFrame:
@@ -190,19 +191,20 @@ def fit(docs: DataFrame) -> Model:
 
 
 def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Per document: the columns `keep`, lang_pred, score (0 to 1) and whether the decision is ambiguous.
+    """Per document: the columns `keep`, lang_pred, score (0 to 1), whether the decision is `ambiguous`, and `near`.
 
-    A null text, one without a letter or one in no known language is `und` with score 0.
+    A null text or one without a letter is `und` with score 0. Any other gets the
+    nearest language; if it isn't `near`, it may well be in none of the known ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [shared.value.predict(t) for t in b["text"]]
-            yield b[[*keep]].assign(**{c: [f[i] for f in found] for i, c in enumerate(("lang_pred", "score", "ambiguous"))})
+            yield b[[*keep]].assign(**{c: [f[i] for f in found] for i, c in enumerate(("lang_pred", "score", "ambiguous", "near"))})
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInPandas(run, f"{fields}, lang_pred string, score double, ambiguous boolean")
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInPandas(run, f"{fields}, lang_pred string, score double, ambiguous boolean, near boolean")
 
 
 def hash_fold(folds: int) -> F.Column:
@@ -214,10 +216,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from three of four folds; the fourth is held out."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     model = fit(docs.where(hash_fold(4) != 2))
-    return predict(docs, model).select("doc_id", F.coalesce(hash_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+    return predict(docs, model).select("doc_id", F.coalesce(hash_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous", "near")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose text is in a language the labelled ones teach; one without a label gets the language found."""
-    known = predict(docs, fit(docs), ("doc_id", "text", "lang", "source", "n_chars")).where(F.col("lang_pred") != UNKNOWN)
+    """The documents whose text is in a language the labelled ones teach; one without a label gets the language found.
+
+    A text unlike those labelled stays if its own label names the language found.
+    """
+    found = predict(docs, fit(docs), ("doc_id", "text", "lang", "source", "n_chars"))
+    agreed = F.coalesce(F.col("lang") == F.col("lang_pred"), F.lit(False))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("near") | agreed))
     return known.select("doc_id", "text", F.coalesce("lang", "lang_pred").alias("lang"), "source", "n_chars")
