@@ -29,6 +29,20 @@ def test_template_elements_of_a_large_host(spark):
     assert found == {i: f"Conclusion Story {i}" for i in range(100)}
 
 
+def test_lines_that_all_hosts_share_stay_in_articles(spark):
+    """Made-up pages: a short line on every third page of all hosts, and a notice on every third page of one."""
+    page = "<nav>Home {0}</nav><article><p>Story {0}</p>{1}{2}</article>"
+    rows = [(i, f"http://h{i % 4}.example/", page.format(i, "<p>Yes.</p>" if i % 3 == 0 else "", "<p>Shop closed</p>" if i % 12 == 0 else "")) for i in range(240)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} Yes." if i % 3 == 0 else f"Story {i}" for i in range(240)}
+
+
+def test_deeply_nested_pages_are_read():
+    source = "<div>" * 20_000 + "deep" + "</div>" * 20_000
+    page = pages.Page(source + "<article>one</article>" * 3_000)
+    assert page.text(*page.main()) == " ".join(["one"] * 3_000)
+
+
 def test_archive_records_refer_to_their_source(spark, tmp_path):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Made-Up: yes\r\n\r\n<p>caf\xe9</p>"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", block, "sha1:ABC"), ("<urn:uuid:2>", None, None, None, None), (None, None, None, block, None)]
