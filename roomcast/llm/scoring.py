@@ -33,6 +33,7 @@ from roomcast.sources.tables import table_path
 ORDER = 5
 NEAR = 2  # bytes of context up to which counts are kept apart from the longer ones
 BLOCK_BYTES = 16_000_000  # text scored together
+HELD = 6_000_000  # words and contexts counted by a task before it hands them on
 TASK = 500_000  # contexts with their next byte worked out together
 END = b"\n"
 END_WORD = 0
@@ -69,6 +70,10 @@ class Tally:
         if self.size > 3_000_000 and len(self.parts) > 1:
             self.merge()
 
+    def merge_in_place(self) -> None:
+        if len(self.parts) > 1:
+            self.merge()
+
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
         parts, self.parts, self.size = self.parts, [], 0
         if parts:
@@ -86,7 +91,20 @@ def deal(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def count(dealt: DataFrame) -> DataFrame:
-    """(block, kind, key, n): the words and contexts of each block, and how often its training documents have them, which may be never."""
+    """(block, kind, key, n): the words and contexts of each block, and how often its training documents have them, which may be never.
+
+    A task hands on what it has counted before it holds more than `HELD` keys, so a
+    key of a block may have several rows.
+    """
+
+    def counted(tallies: dict[tuple[int, int], Tally]) -> Iterator[pd.DataFrame]:
+        while tallies:
+            (block, kind), tally = tallies.popitem()
+            keys, n = tally.merge()
+            order = np.argsort(keys)  # like keys side by side take less room when written
+            keys, n = keys[order], n[order]
+            for a in range(0, len(keys), 500_000):
+                yield pd.DataFrame({"block": block, "kind": kind, "key": keys[a : a + 500_000].astype(np.int64), "n": n[a : a + 500_000]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tallies: dict[tuple[int, int], Tally] = {}
@@ -96,12 +114,12 @@ def count(dealt: DataFrame) -> DataFrame:
                 for chunk in in_chunks(texts):
                     for tally, keys in ((words, np.append(hashed_words(chunk)[0], np.full(len(chunk), END_WORD, dtype=np.uint64))), (seen, contexts(chunk)[0])):
                         tally.add(keys, None if training else np.zeros(len(keys)))
-        for (block, kind), tally in tallies.items():
-            keys, n = tally.merge()
-            order = np.argsort(keys)  # like keys side by side take less room when written
-            keys, n = keys[order], n[order]
-            for a in range(0, len(keys), 500_000):
-                yield pd.DataFrame({"block": block, "kind": kind, "key": keys[a : a + 500_000].astype(np.int64), "n": n[a : a + 500_000]})
+            if sum(t.size for t in tallies.values()) > HELD:
+                for t in tallies.values():
+                    t.merge_in_place()
+                if sum(t.size for t in tallies.values()) > HELD:
+                    yield from counted(tallies)
+        yield from counted(tallies)
 
     return dealt.select("block", "text", "training").mapInPandas(run, "block bigint, kind int, key bigint, n bigint")
 
@@ -202,11 +220,11 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     def run(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         tables = []
+        kinds, keys, values = (known[c].to_numpy() for c in ("kind", "key", "value"))
         for kind in (WORD_ROW, CONTEXT_ROW):
-            own = known[known["kind"] == kind]
-            key = own["key"].to_numpy().astype(np.uint64)
-            order = np.argsort(key)
-            tables.append((key[order], own["value"].to_numpy(np.float64)[order]))
+            own = np.flatnonzero(kinds == kind)
+            own = own[np.argsort(keys[own].view(np.uint64))]
+            tables.append((keys[own].view(np.uint64), values[own]))
         (key, n), (context, cost) = tables
         end = find(key, np.array([END_WORD], dtype=np.uint64), n)[0]
         out = []

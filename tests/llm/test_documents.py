@@ -165,6 +165,37 @@ def test_scores_match_word_counts_and_sum_to_one(spark, docs, rows):
         assert sum(10 ** cost[before | b] for b in range(256)) == pytest.approx(1, abs=1e-6)
 
 
+def plain_score(texts, text):
+    """log10 probability of a text after others, following the model byte by byte in a dictionary of contexts."""
+    follow = {}
+    for t in texts:
+        t = b"\n" * 5 + " ".join(t.lower().split()).encode() + b"\n"
+        for i in range(5, len(t)):
+            for n in range(6):
+                after = follow.setdefault(t[i - n : i], {})
+                after[t[i]] = after.get(t[i], 0) + 1
+    t, total = b"\n" * 5 + " ".join(text.lower().split()).encode() + b"\n", 0.0
+    for i in range(5, len(t)):
+        ruled_out, found = set(), False
+        for n in range(5, -1, -1):
+            left = {b: c for b, c in follow.get(t[i - n : i], {}).items() if b not in ruled_out}
+            if left:
+                found = t[i] in left
+                total += np.log10((left[t[i]] if found else len(left)) / (sum(left.values()) + len(left)))
+                ruled_out |= set(left)
+            if found:
+                break
+        total -= 0 if found else np.log10(256 - len(ruled_out))
+    return total
+
+
+def test_scores_equal_those_of_a_plain_model(spark):
+    texts = ["the cat sat on the mat", "The dog sat  on the log", "a cat and a dog", "the hat", "zebra café", "", "the cat sat on the mat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scoring.score(docs, F.col("doc_id") < 3).collect():
+        assert r.score == pytest.approx(plain_score(texts[:3], texts[r.doc_id]), rel=1e-5), texts[r.doc_id]
+
+
 def test_rare_contexts_count_in_a_large_table(spark):
     rows = [(0, "ab " * 1_700_000), (1, "quick zebra"), (2, "quick zebra")]
     found = {r.doc_id: r for r in scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 2).collect()}
