@@ -49,14 +49,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
-def materialise(df):
+def materialise(df, codec: str = "snappy"):
     """Write `df` once as a Parquet table in a fresh folder under the shared checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor re-reads the table instead of
     recomputing it), computes `df` in a single job, and later scans of the table
     prune columns and push filters down, which a checkpoint of rows cannot.
+    `codec` compresses the table; "zstd" takes longer and less room.
     """
     spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return spark.read.parquet(path)
