@@ -32,7 +32,7 @@ from roomcast.sources.tables import table_path
 
 ORDER = 5
 NEAR = 2  # bytes of context up to which counts are kept apart from the longer ones
-BLOCK_BYTES = 16_000_000  # text scored together
+BLOCK_BYTES = 20_000_000  # text scored together
 HELD = 6_000_000  # words and contexts counted by a task before it hands them on
 TASK = 500_000  # contexts with their next byte worked out together
 END = b"\n"
@@ -85,7 +85,7 @@ class Tally:
 def deal(docs: DataFrame, training: Column) -> DataFrame:
     """The documents with `training` and their `block`, the blocks of about `BLOCK_BYTES` lying together."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1 + size // BLOCK_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = 1 + size // BLOCK_BYTES
     known = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
     return known.repartition(blocks, "block")
 
@@ -209,8 +209,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     seen in training), train_tokens, base_score (word frequencies) and score.
     """
     dealt = deal(docs, training)
-    counted = materialise(count(dealt))
-    totals = materialise(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counted = materialise(count(dealt), "zstd")
+    totals = materialise(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "zstd")
     words = totals.where(F.col("kind") == WORD_ROW)
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     cost = costs(totals.where(F.col("kind") == CONTEXT_ROW).select("key", "n"))
