@@ -179,11 +179,26 @@ def correct_opening(df: DataFrame, months: DataFrame, baseline: DataFrame) -> Da
     return out.withColumn("stage1_occ", s).drop("__flag", "__ref")
 
 
-def annual_forecast_table(w: Workload, as_of: dt.date, params: models.ModelParams, min_half_width: float = pricing.ANNUAL.half_width) -> DataFrame:
-    """Band half-width is 1.5 x the spread between the two models, at least `min_half_width`
-    (pass the all-fold MAE from the holdout to use the validated error)."""
-    matrix = prediction_matrix_table(w, as_of).withColumnRenamed("day_of_week", "dow")
-    scored = models.score(fitted(w, params), future_features(matrix))
+def validated_error(w: Workload) -> float:
+    """Mean error over all holdout folds of the newest training run that has one, else the policy's half-width."""
+    runs = w.t.model_runs.where((F.col("stage2_regime") == "annual") & F.col("mae_all_folds").isNotNull())
+    newest = runs.orderBy(F.desc("trained_at"), F.desc("run_id")).select("mae_all_folds").first()
+    return newest[0] if newest else pricing.ANNUAL.half_width
+
+
+def annual_forecast_table(w: Workload, as_of: dt.date, params: models.ModelParams = FULL, scores: DataFrame | None = None) -> DataFrame:
+    """Corrected and priced nights; `scores` are the two models' stored scores, without them the models score the nights here.
+
+    The band's half-width is 1.5 x the spread between the two models, at least the
+    error measured in validation.
+    """
+    min_half_width = validated_error(w)
+    matrix = future_features(prediction_matrix_table(w, as_of).withColumnRenamed("day_of_week", "dow"))
+    if scores is None:
+        scored = models.score(fitted(w, params), matrix)
+    else:
+        stored = scores.select("property_id", "stay_date", F.col("boosted_occ").alias("gbt_pred"), F.col("forest_occ").alias("rf_pred"))
+        scored = matrix.join(stored, ["property_id", "stay_date"])
     s, spread = models.blend("annual")
     scored = scored.withColumns({"stage1_occ": s, "__spread": spread})
     scored = correct_opening(scored, anomalous_month_table(w.occupancy, 2023, 0.20), baseline_table(w.occupancy, 2024))

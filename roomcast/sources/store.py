@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -77,6 +78,38 @@ def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return spark.read.parquet(os.path.join(root, table, f"v={version}"))
 
 
+def _digest(df: DataFrame) -> tuple[int, int]:
+    """(rows, a sum over them) that tells tables with the same columns apart, whatever the order of rows."""
+    row = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first())
+
+
+def write_part(df: DataFrame, root: str, table: str, part: str) -> int:
+    """Write one part of `table`, leaving the files of all others alone, and return the number of its rows.
+
+    A part is a table of its own, complete once its newest version is; readers keep
+    the version before until then. The same rows as stored are not written again.
+    """
+    name = os.path.join(table, f"part={part}")
+    stored = read_latest(df.sparkSession, root, name)
+    if stored is not None and sorted(stored.columns) == sorted(df.columns):
+        known = _digest(stored)
+        if known == _digest(df):
+            return known[0]
+    written = Observation()
+    write_version(df.observe(written, F.count(F.lit(1)).alias("rows")), root, name)
+    return written.get["rows"]
+
+
+def read_parts(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows of all complete parts of `table`, or None if there are none."""
+    fs, folder = _fs(spark, os.path.join(root, table))
+    found = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    names = [os.path.join(table, n) for n in sorted(found) if n.startswith("part=")]
+    paths = [os.path.join(root, n, f"v={v}") for n in names if (v := latest_version(spark, root, n)) is not None]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def append_rows(df: DataFrame, root: str, table: str) -> str:
     """Append to an append-only table (decision log, run log)."""
     path = os.path.join(root, table)

@@ -24,6 +24,8 @@ INPUT_TABLES = (
     "model_runs",
     "published_forecasts",
     "rate_decisions",
+    "workbook_rows",
+    "model_scores",
 )
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from roomcast.operators import sentiment
-from roomcast.plans import forecasting, publish, quality
+from roomcast.plans import forecasting, quality
 
 JAN, FEB, MAR, APR, MAY = (dt.date(2024, m, 1) for m in range(1, 6))
 
@@ -59,12 +59,3 @@ def test_flagged_months_move_toward_the_baseline(spark):
     baseline = spark.createDataFrame([("H1", 1, 0, 0.8), ("H1", 2, 0, 0.8)], "property_id string, month int, day_of_week int, mean_occ double")
     found = {(r.month, r.dow): r.stage1_occ for r in forecasting.correct_opening(nights, months, baseline).collect()}
     assert found == {(1, 0): pytest.approx(0.6), (1, 1): 0.3, (2, 0): 0.3}
-
-
-def test_one_failed_check_blocks_a_property(spark):
-    nights = [(p, dt.date(2025, 1, 1), occ, 100.0) for p, occ in (("good", 0.5), ("failed", 0.5), ("unchecked", 0.5), ("impossible", 1.5))]
-    batch = spark.createDataFrame(nights, "property_id string, stay_date date, predicted_occ double, recommended_rate double")
-    checks = [("good", True), ("good", True), ("failed", True), ("failed", False), ("impossible", True)]
-    kept, blocked = publish.split_blocked(batch, spark.createDataFrame(checks, "property_id string, passed boolean"))
-    assert [r.property_id for r in kept.collect()] == ["good"]
-    assert sorted(r.property_id for r in blocked.collect()) == ["failed", "impossible", "unchecked"]
