@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.operators import clean, timeseries
+from roomcast.operators.report_cells import report_cells
 from roomcast.plans.base import Workload
 
 
@@ -93,3 +94,8 @@ def holiday_windows(spark: SparkSession, folder: str) -> DataFrame:
     rows = cal.select("property_id", F.col("night").alias("holiday")).distinct()
     rows = rows.select("property_id", "holiday", F.explode(F.array(F.lit(0), F.lit(1))).alias("day_offset"))
     return rows.select("property_id", "holiday", "day_offset", F.date_add("holiday", F.col("day_offset")).alias("night"))
+
+
+def raw_report_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated figure of the source workbooks, as one long table."""
+    return report_cells(Workload(spark, folder).t.workbook_rows)
