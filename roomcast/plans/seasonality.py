@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from roomcast.functions.columns import clip, round_even
 from roomcast.operators import seasonal
+from roomcast.operators.factors import multiplicative_factors
 from roomcast.plans.base import Workload, month_start
 from roomcast.session import materialise
-from roomcast.plans.forecasting import ANNUAL_AS_OF, FULL, annual_forecast_table
+from roomcast.plans.cleaning import holiday_windows
+from roomcast.plans.forecasting import ANNUAL_AS_OF, FULL, annual_forecast_table, training_matrix_table
 
 HORIZON = 366
 
@@ -163,3 +165,11 @@ def monthly_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
             "ensemble_abs_diff": F.abs(F.col("ensemble_occ") - F.col("actual_last_year")),
         }
     )
+
+
+def multiplicative_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """By which factors year, month, weekday and holidays multiply a property's occupancy, and what remains each night."""
+    w = Workload(spark, folder)
+    holidays = holiday_windows(spark, folder).select("property_id", F.col("night").alias("stay_date")).distinct().withColumn("is_holiday", F.lit(1))
+    nights = training_matrix_table(w).select("property_id", "stay_date", "occ_rate").join(holidays, ["property_id", "stay_date"], "left")
+    return multiplicative_factors(nights.fillna({"is_holiday": 0}))
