@@ -74,15 +74,15 @@ def test_rate_card_sections_and_blocks(spark):
 def test_hotel_texts_match_the_longest_contained_name(spark):
     # made-up hotel names
     hotels = spark.createDataFrame(
-        [("P1", "Hickstead"), ("P2", "The  Hickstead Hotel"), ("P3", "Kethar Inn")], "property_id string, hotel_name string"
+        [("P1", "Morvale"), ("P2", "The  Morvale Hotel"), ("P3", "Kethar Inn")], "property_id string, hotel_name string"
     )
     texts = spark.createDataFrame(
-        [("The Hickstead Hotel by Uno",), ("HICKSTEAD LODGE",), ("Old Hickstead",), ("Kethar Innkeepers",), ("kethar inn",)], "hotel_text string"
+        [("The Morvale Hotel by Zeno",), ("MORVALE LODGE",), ("Old Morvale",), ("Kethar Innkeepers",), ("kethar inn",)], "hotel_text string"
     )
     sensitive = {r.hotel_text: r.property_id for r in extract.match_hotels(texts, hotels, ignore_case=False).collect()}
-    assert sensitive == {"The Hickstead Hotel by Uno": "P2", "Old Hickstead": "P1"}
+    assert sensitive == {"The Morvale Hotel by Zeno": "P2", "Old Morvale": "P1"}
     loose = {r.hotel_text: r.property_id for r in extract.match_hotels(texts, hotels, ignore_case=True).collect()}
-    assert loose == {"The Hickstead Hotel by Uno": "P2", "HICKSTEAD LODGE": "P1", "Old Hickstead": "P1", "kethar inn": "P3"}
+    assert loose == {"The Morvale Hotel by Zeno": "P2", "MORVALE LODGE": "P1", "Old Morvale": "P1", "kethar inn": "P3"}
 
 
 def test_single_dates_outside_the_allowed_years_are_dropped(spark):
