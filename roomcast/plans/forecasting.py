@@ -225,17 +225,18 @@ def annual_forecast(spark: SparkSession, folder: str, as_of: dt.date = ANNUAL_AS
 RESCORE_AS_OF = day("2025-12-31")
 
 
-def rescore_matrix(w: Workload, as_of: dt.date, days: int) -> tuple[DataFrame, DataFrame]:
-    """Feature rows for as_of..as_of+days with the latest snapshot's bookings overlaid."""
-    chosen = w.latest_snapshot(as_of)
-    nights = w.hotels.select("property_id", F.explode(F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=days)))).alias("stay_date"))
-    nights = nights.join(chosen.select("property_id", "snapshot_id", "quality"), "property_id", "left")
-    books = clean.clean_pickup(clean.snapshot_rows(w.t.booking_snapshots, chosen), w.hotels, w.occupancy).select(
-        "snapshot_id", "stay_date", "bob_occ", "pace_gap", "pickup_velocity"
+def rescore_matrix(w: Workload, chosen: DataFrame, books: DataFrame, floors: DataFrame, days: int) -> DataFrame:
+    """Feature rows for as_of..as_of+days of each (property_id, snapshot_id, quality, as_of), with the snapshot's bookings overlaid.
+
+    `books` has clean pickup rows of the chosen snapshots; a property without one has
+    the budgeted occupancy in their place.
+    """
+    nights = chosen.select(
+        "property_id", "snapshot_id", "quality", "as_of", F.explode(F.sequence("as_of", F.date_add("as_of", days))).alias("stay_date")
     )
-    rows = nights.join(books, ["snapshot_id", "stay_date"], "left")
+    rows = nights.join(books.select("snapshot_id", "stay_date", "bob_occ", "pace_gap", "pickup_velocity"), ["snapshot_id", "stay_date"], "left")
     budget = w.budget.select("property_id", F.col("target_date").alias("stay_date"), *PROXIED)
-    floors = w.floors_between(as_of, as_of + dt.timedelta(days=days)).select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
+    floors = floors.select("property_id", F.col("night").alias("stay_date"), "floor_price", "season")
     rows = rows.join(budget, ["property_id", "stay_date"], "left").join(floors, ["property_id", "stay_date"], "left")
     rows = clean.attach_flags(rows, "stay_date", w.calendar, CALENDAR_KINDS)
     rows = rows.withColumns(
@@ -244,34 +245,34 @@ def rescore_matrix(w: Workload, as_of: dt.date, days: int) -> tuple[DataFrame, D
             "dow": F.weekday("stay_date"),
             "is_weekend": F.when(F.weekday("stay_date") >= 4, 1).otherwise(0),
             "is_high_season": F.when(F.month("stay_date").isin(*PREDICTION_HIGH_MONTHS), 1).otherwise(0),
-            "days_ahead": F.datediff("stay_date", F.lit(as_of)),
+            "days_ahead": F.datediff("stay_date", "as_of"),
         }
     )
-    rows = rows.withColumn("bob_occ", F.coalesce(F.col("bob_occ"), F.col("b_occ")))
-    return future_features(rows), chosen
+    return future_features(rows.withColumn("bob_occ", F.coalesce(F.col("bob_occ"), F.col("b_occ"))))
 
 
-def daily_rescore(spark: SparkSession, folder: str, as_of: dt.date = RESCORE_AS_OF, days: int = 60, params: models.ModelParams = FULL) -> DataFrame:
-    """Morning rescore of the next 61 nights over the saved models with the freshest bookings."""
-    w = Workload(spark, folder)
-    rows, _ = rescore_matrix(w, as_of, days)
-    scored = models.score(fitted(w, params), rows)
+def price_rescored(scored: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Corrected and priced nights from feature rows with both models' scores.
+
+    A weak April forecast moves toward the budget: s = 0.4 s + 0.6 budget where s is below 0.45.
+    """
     s, spread = models.blend("daily")
     scored = scored.withColumns({"stage1_occ": s, "__half": F.greatest(1.5 * spread, F.lit(pricing.DAILY.half_width))})
     april = (F.col("month") == 4) & (F.col("stage1_occ") < 0.45)
     scored = scored.withColumn("stage1_occ", F.when(april, 0.4 * F.col("stage1_occ") + 0.6 * F.col("b_occ")).otherwise(F.col("stage1_occ")))
-    scored = scored.join(w.hotels.select("property_id", "capacity"), "property_id")
-    quality = F.coalesce(F.col("quality"), F.lit("low"))
-    priced = pricing.reprice(scored, pricing.DAILY, snapshot_quality=quality, half_width=F.col("__half"))
-    priced = priced.withColumns(
-        {
-            "run_id": F.lit(run_id_for("rescore", as_of)),
-            "stage1_occ": round_even("stage1_occ", 4),
-            "pace_gap": F.col("pace_gap").cast("int"),
-            "is_bank_holiday": F.col("is_bank_holiday").cast("int"),
-            "is_local_event": F.col("is_local_event").cast("int"),
-            "bob_quality": quality,
-            "scored_at": F.lit(f"{as_of} 06:00:00").cast("timestamp"),
-        }
+    scored = scored.join(hotels.select("property_id", "capacity"), "property_id").withColumn("bob_quality", F.coalesce("quality", F.lit("low")))
+    priced = pricing.reprice(scored, pricing.DAILY, snapshot_quality=F.col("bob_quality"), half_width=F.col("__half"))
+    return priced.withColumns(
+        {"stage1_occ": round_even("stage1_occ", 4), **{c: F.col(c).cast("int") for c in ("pace_gap", "is_bank_holiday", "is_local_event")}}
     )
+
+
+def daily_rescore(spark: SparkSession, folder: str, as_of: dt.date = RESCORE_AS_OF, days: int = 60, params: models.ModelParams = FULL) -> DataFrame:
+    """Morning rescore of the next 61 nights over the saved models with the freshest bookings."""
+    w = Workload(spark, folder)
+    chosen = w.latest_snapshot(as_of).withColumn("as_of", F.lit(as_of))
+    books = clean.clean_pickup(clean.snapshot_rows(w.t.booking_snapshots, chosen), w.hotels, w.occupancy)
+    rows = rescore_matrix(w, chosen, books, w.floors_between(as_of, as_of + dt.timedelta(days=days)), days)
+    priced = price_rescored(models.score(fitted(w, params), rows), w.hotels)
+    priced = priced.withColumns({"run_id": F.lit(run_id_for("rescore", as_of)), "scored_at": F.lit(f"{as_of} 06:00:00").cast("timestamp")})
     return priced.select(*FORECAST_COLUMNS, "bob_quality", "scored_at")
