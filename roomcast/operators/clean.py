@@ -530,28 +530,3 @@ def normalise_reviews(reviews: DataFrame) -> DataFrame:
         "review_text",
         F.char_length("review_text").alias("text_len"),
     )
-
-
-SNAPSHOT_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy", "yyyyMMdd")
-
-
-def normalise_snapshot(raw: DataFrame, fallback: DataFrame, extra: tuple[str, ...] = ("pace_gap", "pickup_velocity")) -> DataFrame:
-    """A loosely formatted snapshot export as (date, bob_occ, ...) rows, or `fallback` when unusable.
-
-    Headers are trimmed and lower-cased; rows whose date does not parse are
-    dropped. A file without `date` and `bob_occ` columns, or with no usable
-    row left, is replaced by `fallback` (the last cleaned pickup rows), with
-    `source` telling which was used.
-    """
-    renamed = raw.toDF(*[c.strip().lower() for c in raw.columns])
-    cols = set(renamed.columns)
-    keep = [c for c in extra if c in cols]
-    if {"date", "bob_occ"} <= cols:
-        d = F.coalesce(*[F.try_to_date(F.col("date").cast("string"), f) for f in SNAPSHOT_DATE_FORMATS])
-        fresh = renamed.select(
-            d.alias("date"), F.col("bob_occ").cast("double").alias("bob_occ"), *[F.col(c).cast("double").alias(c) for c in keep]
-        ).filter(F.col("date").isNotNull())
-        fresh = fresh.select("date", "bob_occ", *[F.col(c) for c in extra if c in keep], *[F.lit(None).cast("double").alias(c) for c in extra if c not in keep])
-        if fresh.limit(1).count() > 0:
-            return fresh.withColumn("source", F.lit("fresh"))
-    return fallback.select("date", "bob_occ", *extra).withColumn("source", F.lit("fallback"))

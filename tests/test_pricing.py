@@ -60,17 +60,3 @@ def test_page_thin_and_slice(spark):
     assert serving.slice_report(df, "stay_date", dt.date(2025, 1, 10), dt.date(2025, 1, 19), rate_tier="high").count() == 5
     seeded = serving.seed_predictions(df.filter("stay_date < '2025-01-05'"), df.withColumn("property_id", F.lit("Q")).limit(3))
     assert seeded.filter("property_id = 'Q'").count() == 3
-
-
-def test_normalise_snapshot_and_fallback(spark):
-    import datetime as dt
-
-    from roomcast.operators import clean
-
-    fallback = spark.createDataFrame([(dt.date(2025, 1, 1), 0.5, 1.0, 0.1)], "date date, bob_occ double, pace_gap double, pickup_velocity double")
-    # Made-up export rows with messy headers and one unparseable date.
-    raw = spark.createDataFrame([("2025-02-01", "0.61"), ("next week", "0.7"), ("03/02/2025", "0.4")], ["  Date ", "BOB_OCC"])
-    out = clean.normalise_snapshot(raw, fallback).orderBy("date").collect()
-    assert [(r.date, r.bob_occ, r.source) for r in out] == [(dt.date(2025, 2, 1), 0.61, "fresh"), (dt.date(2025, 2, 3), 0.4, "fresh")]
-    no_occ = spark.createDataFrame([("2025-02-01",)], ["date"])
-    assert clean.normalise_snapshot(no_occ, fallback).collect()[0].source == "fallback"
