@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def test_default_models_are_the_full_ensembles():
 
 
 def test_models_are_saved_once_per_data(workload, monkeypatch):
-    small = models.ModelParams(gbt_trees=3, rf_trees=4, gbt_depth=2, rf_depth=2)
+    # A seed of its own, as models saved by an earlier run may still lie in the shared folder.
+    small = models.ModelParams(gbt_trees=3, rf_trees=4, gbt_depth=2, rf_depth=2, seed=uuid.uuid4().int % 2**31)
     fits, fit = [], models.fit_models
     monkeypatch.setattr(models, "fit_models", lambda *a: fits.append(1) or fit(*a))
     first = forecasting.fitted(workload, small)
