@@ -21,6 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from roomcast.llm.words import WORD
+from roomcast.operators.joins import broadcast_if_bounded
 from roomcast.session import materialise
 from roomcast.sources.tables import table_path
 
@@ -78,7 +79,7 @@ def sample(docs: DataFrame, seed: int = 7, weights: tuple[float, ...] = WEIGHTS,
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(UNIT))
     within = W.partitionBy("part", "source").orderBy("size", F.xxhash64("doc_id", F.lit(seed)), "doc_id").rowsBetween(W.unboundedPreceding, 0)
     same = (dealt["part"] == plan["part"]) & dealt["source"].eqNullSafe(plan["source"])
-    known = dealt.join(F.broadcast(plan), same).select("doc_id", dealt["part"], dealt["source"], "size", "source_size", "target", "step", "before")
+    known = dealt.join(broadcast_if_bounded(plan), same).select("doc_id", dealt["part"], dealt["source"], "size", "source_size", "target", "step", "before")
     end = F.col("before") + F.sum("step").over(within) + offset
     marks = F.floor(end / UNIT) - F.floor((end - F.col("step")) / UNIT)
     return known.withColumn("copies", marks).select("doc_id", "source", "size", "source_size", "target", "copies")

@@ -30,7 +30,8 @@ from roomcast.sources.tables import table_path
 LENGTH = 1024
 END = 2
 ROUNDS = 3
-BIN_PIECES = 200_000  # pieces packed together
+BIN_PIECES = 200_000  # pieces packed together, on average
+BIN_BITS, PART_BITS = 22, 38  # of a sequence's number, for its place in a partition and the partition
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
@@ -142,13 +143,14 @@ def pack(pieces: DataFrame, full: int = LENGTH, rounds: int = ROUNDS) -> DataFra
         parts, last = -(-left // BIN_PIECES), i == rounds - 1
         dealt = open_.withColumn("part", (F.pmod(F.xxhash64("row", F.lit(i)), F.lit(parts))).cast("int"))
         tried = materialise(dealt.groupBy("part").applyInPandas(packer(full, last), kind))
-        placed.append(tried.where("bin >= 0").select("row", F.array(F.lit(i), "part", "bin").alias("sequence"), "offset"))
+        # Below zero, where the sequences that a single piece fills have none; round, partition and bin make it unique.
+        sequence = -1 - (F.lit(i << BIN_BITS + PART_BITS) + F.shiftleft(F.col("part").cast("long"), BIN_BITS) + F.col("bin"))
+        placed.append(tried.where("bin >= 0").select("row", sequence.alias("sequence_id"), "offset"))
         open_ = tried.where("bin < 0").select("row", "length")
         left = open_.count()
-    sequence = F.xxhash64("sequence")
     alone = rows.where(F.col("length") >= full).withColumns({"sequence_id": F.col("row"), "offset": F.lit(0).cast("long")})
     for p in placed:
-        alone = alone.unionByName(rows.join(p, "row").withColumn("sequence_id", sequence).drop("sequence"))
+        alone = alone.unionByName(rows.join(p, "row").select(alone.columns))
     return alone.drop("row")
 
 
