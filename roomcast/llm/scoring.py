@@ -32,8 +32,8 @@ from roomcast.sources.tables import table_path
 
 ORDER = 5
 NEAR = 2  # bytes of context up to which counts are kept apart from the longer ones
-BLOCK_BYTES = 20_000_000  # text scored together
-HELD = 6_000_000  # words and contexts counted by a task before it hands them on
+BLOCK_BYTES = 17_000_000  # text scored together
+HELD = 4_000_000  # words and contexts counted by a task before it hands them on
 TASK = 500_000  # contexts with their next byte worked out together
 END = b"\n"
 END_WORD = 0
@@ -67,7 +67,7 @@ class Tally:
         code, distinct = pd.factorize(keys)
         self.parts.append((distinct, np.bincount(code, n, len(distinct)).astype(np.int64)))
         self.size += len(distinct)
-        if self.size > 3_000_000 and len(self.parts) > 1:
+        if self.size > 2_000_000 and len(self.parts) > 1:
             self.merge()
 
     def merge_in_place(self) -> None:
