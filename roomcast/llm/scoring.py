@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.llm.language import hash_fold
+from roomcast.llm.memory import free_at_once
 from roomcast.llm.words import hashed_words, in_chunks
 from roomcast.session import materialise
 from roomcast.sources.tables import table_path
@@ -33,6 +34,7 @@ from roomcast.sources.tables import table_path
 ORDER = 5
 NEAR = 2  # bytes of context up to which counts are kept apart from the longer ones
 BLOCK_BYTES = 17_000_000  # text scored together
+MERGE = 500_000  # keys at least that a tally holds before it merges equal ones
 HELD = 4_000_000  # words and contexts counted by a task before it hands them on
 TASK = 500_000  # contexts with their next byte worked out together
 END = b"\n"
@@ -57,71 +59,81 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return packed[keep], start - ORDER * np.arange(len(parts))
 
 
+def summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and the sum of each one's counts; how often each occurs if no counts are given."""
+    if n is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    if n is None:
+        return keys[first], np.diff(first, append=len(keys))
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
 class Tally:
     """Counts of 64-bit keys, merged now and then."""
 
     def __init__(self):
         self.parts, self.size = [], 0
 
-    def add(self, keys: np.ndarray, n: np.ndarray | None = None) -> None:
-        code, distinct = pd.factorize(keys)
-        self.parts.append((distinct, np.bincount(code, n, len(distinct)).astype(np.int64)))
+    def add(self, keys: np.ndarray, counted: bool = True) -> None:
+        """Add keys as often as they occur, or just as known to occur if not `counted`."""
+        distinct, n = summed(keys)
+        self.parts.append((distinct, n.astype(np.int32) if counted else np.zeros(len(n), np.int32)))
         self.size += len(distinct)
-        if self.size > 2_000_000 and len(self.parts) > 1:
-            self.merge()
-
-    def merge_in_place(self) -> None:
-        if len(self.parts) > 1:
+        if self.size > 2 * max(len(self.parts[0][0]), MERGE):
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        parts, self.parts, self.size = self.parts, [], 0
-        if parts:
-            self.add(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
-            return self.parts[0]
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        """The distinct keys in order and their counts, which stay in the tally."""
+        if len(self.parts) > 1:
+            keys, n = (np.concatenate(p) for p in zip(*self.parts))
+            self.parts = []
+            self.parts = [summed(keys, n)]
+            self.size = len(self.parts[0][0])
+        return self.parts[0] if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
-def deal(docs: DataFrame, training: Column) -> DataFrame:
-    """The documents with `training` and their `block`, the blocks of about `BLOCK_BYTES` lying together."""
+def deal(docs: DataFrame, training: Column) -> tuple[DataFrame, int]:
+    """The documents with `training` and their `block`, and the number of blocks, each of about `BLOCK_BYTES` of text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    known = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    return known.repartition(blocks, "block")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+    return docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), block.alias("block")), blocks
 
 
-def count(dealt: DataFrame) -> DataFrame:
+def count(dealt: DataFrame, blocks: int) -> DataFrame:
     """(block, kind, key, n): the words and contexts of each block, and how often its training documents have them, which may be never.
 
-    A task hands on what it has counted before it holds more than `HELD` keys, so a
-    key of a block may have several rows.
+    Each task counts one block. It hands on what it has counted before it holds
+    more than `HELD` keys, so a key may have several rows.
     """
 
     def counted(tallies: dict[tuple[int, int], Tally]) -> Iterator[pd.DataFrame]:
         while tallies:
             (block, kind), tally = tallies.popitem()
-            keys, n = tally.merge()
-            order = np.argsort(keys)  # like keys side by side take less room when written
-            keys, n = keys[order], n[order]
+            keys, n = tally.merge()  # in order, so that like keys lie side by side and take less room when written
             for a in range(0, len(keys), 500_000):
-                yield pd.DataFrame({"block": block, "kind": kind, "key": keys[a : a + 500_000].astype(np.int64), "n": n[a : a + 500_000]})
+                yield pd.DataFrame({"block": block, "kind": kind, "key": keys[a : a + 500_000].view(np.int64), "n": n[a : a + 500_000].astype(np.int64)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         tallies: dict[tuple[int, int], Tally] = {}
         for b in batches:
             for (block, training), texts in b.groupby(["block", "training"])["text"]:
                 words, seen = (tallies.setdefault((block, kind), Tally()) for kind in (WORD_ROW, CONTEXT_ROW))
                 for chunk in in_chunks(texts):
-                    for tally, keys in ((words, np.append(hashed_words(chunk)[0], np.full(len(chunk), END_WORD, dtype=np.uint64))), (seen, contexts(chunk)[0])):
-                        tally.add(keys, None if training else np.zeros(len(keys)))
-            if sum(t.size for t in tallies.values()) > HELD:
-                for t in tallies.values():
-                    t.merge_in_place()
-                if sum(t.size for t in tallies.values()) > HELD:
-                    yield from counted(tallies)
+                    words.add(np.append(hashed_words(chunk)[0], np.full(len(chunk), END_WORD, dtype=np.uint64)), training)
+                    seen.add(contexts(chunk)[0], training)
+                    if sum(t.size for t in tallies.values()) > HELD and sum(len(t.merge()[0]) for t in tallies.values()) > HELD:
+                        yield from counted(tallies)
+                        words, seen = (tallies.setdefault((block, kind), Tally()) for kind in (WORD_ROW, CONTEXT_ROW))
         yield from counted(tallies)
 
-    return dealt.select("block", "text", "training").mapInPandas(run, "block bigint, kind int, key bigint, n bigint")
+    texts = dealt.select("block", "text", "training").repartitionById(blocks, "block")
+    return texts.mapInPandas(run, "block int, kind int, key bigint, n bigint")
 
 
 def find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -133,12 +145,6 @@ def find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray
     return np.where(found.reshape(-1, *[1] * (values.ndim - 1)), values[at], 0)
 
 
-def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order and the sum of each one's counts."""
-    distinct, code = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(code, n, len(distinct))
-
-
 class Trie:
     """Levels of the context trie as sorted arrays; a level's keys are a context and the byte after it."""
 
@@ -193,6 +199,7 @@ def costs(seen: DataFrame) -> DataFrame:
     lower = short.withColumn("near", near).join(asked, "near").select("task", F.lit(NEAR).alias("level"), "key", "n")
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        free_at_once()
         key, n, whole = rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy(np.float64), rows["level"].to_numpy() == ORDER
         taught = whole & (n > 0)
         longer = [summed(key[taught] & np.uint64((1 << 8 * (level + 1)) - 1), n[taught]) for level in range(NEAR + 1, ORDER + 1)]
@@ -208,8 +215,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     Per document: doc_id, n_tokens and n_known (words and the end mark, in all and
     seen in training), train_tokens, base_score (word frequencies) and score.
     """
-    dealt = deal(docs, training)
-    counted = materialise(count(dealt), "zstd")
+    dealt, blocks = deal(docs, training)
+    counted = materialise(count(dealt, blocks), "zstd")
     totals = materialise(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "zstd")
     words = totals.where(F.col("kind") == WORD_ROW)
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -219,6 +226,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     rest = np.log10(total + 0.5 * (distinct + 1))
 
     def run(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        free_at_once()
         tables = []
         kinds, keys, values = (known[c].to_numpy() for c in ("kind", "key", "value"))
         for kind in (WORD_ROW, CONTEXT_ROW):
@@ -242,7 +250,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         return frame.assign(train_tokens=int(total), base_score=values[:, 2], score=values[:, 3])
 
     kind = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(run, kind)
+    texts = dealt.select("block", "doc_id", "text").repartition(blocks, "block")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(run, kind)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

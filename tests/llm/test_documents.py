@@ -157,7 +157,7 @@ def test_scores_match_word_counts_and_sum_to_one(spark, docs, rows):
         assert abs(found[i].base_score - want) < 1e-5 * max(1, abs(want)) and found[i].train_tokens == total
         assert found[i].n_tokens == len(words(text)) + 1 and found[i].n_known == sum(w in counts for w in [*words(text), None])
         assert np.isfinite(found[i].score) and found[i].score < 0
-    seen = scoring.count(scoring.deal(docs, F.lit(True))).where(F.col("kind") == scoring.CONTEXT_ROW).select("key", "n")
+    seen = scoring.count(*scoring.deal(docs, F.lit(True))).where(F.col("kind") == scoring.CONTEXT_ROW).select("key", "n")
     befores = [int.from_bytes(context, "big") << 8 for context in (b"\n\n\n\n\n", b"new1 ", b"zzzzz", b"one\n\n")]
     asked = spark.createDataFrame([(before | b, 0) for before in befores for b in range(256)], "key long, n long")
     cost = {r.key: r.value for r in scoring.costs(seen.union(asked).groupBy("key").agg(F.sum("n").alias("n"))).collect()}
