@@ -530,3 +530,15 @@ def normalise_reviews(reviews: DataFrame) -> DataFrame:
         "review_text",
         F.char_length("review_text").alias("text_len"),
     )
+
+
+def outside_periods(rows: DataFrame, periods: DataFrame, date: str = "stay_date") -> DataFrame:
+    """The rows whose night lies in none of their property's periods (property_id, first, last), both ends included.
+
+    A period without a first or last day is open on that side; one that ends before
+    it begins holds no night. Rows without a date are kept.
+    """
+    periods = broadcast_if_bounded(periods.select(F.col("property_id").alias("__property"), F.col("first").alias("__first"), F.col("last").alias("__last")))
+    started = F.col("__first").isNull() | (F.col(date) >= F.col("__first"))
+    over = F.col("__last").isNotNull() & (F.col(date) > F.col("__last"))
+    return rows.join(periods, (F.col("property_id") == F.col("__property")) & F.col(date).isNotNull() & started & ~over, "left_anti")

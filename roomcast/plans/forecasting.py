@@ -30,16 +30,19 @@ TRAINING_COLUMNS = [
 ]
 
 
-def training_matrix_table(w: Workload) -> DataFrame:
+def training_matrix_table(w: Workload, closures: DataFrame | None = None) -> DataFrame:
     """One row per property and night with a known occupancy.
 
     Zone A nights have a budget row for them as last year's date and take its
     market and budget figures; zone B nights (earlier, sparse years) take
     weekday medians of zone A. Rate shop, floors and calendar flags join by
     night; missing floors use the weekday default with season 'low'. Closed
-    months (all nights at zero) are left out.
+    months (all nights at zero) are left out, and so are the nights of `closures`,
+    periods (property_id, first, last) such as a refurbishment or an opening phase.
     """
     occ = w.occupancy.filter(F.col("occ_rate").isNotNull())
+    if closures is not None:
+        occ = clean.outside_periods(occ, closures)
     closed = occ.groupBy("property_id", "year", "month").agg(F.max("occ_rate").alias("__max")).filter(F.col("__max") == 0)
     occ = occ.join(closed.select("property_id", "year", "month"), ["property_id", "year", "month"], "left_anti")
     rows = occ.select("property_id", "stay_date", "occ_rate", "month", F.col("day_of_week").alias("dow"), "is_weekend", "is_high_season")
