@@ -5,7 +5,8 @@ is walked by a Hilbert curve, which puts near vectors near each other in line.
 A curve's line is cut into ranges; a query is compared with all vectors of its
 own range and the two beside it, and the best of all curves are merged. Ranges
 are shares of the line, not fixed lengths, because in many dimensions a share of
-all vectors is about as near as the nearest; large ranges are split over tasks.
+all vectors is about as near as the nearest. A range is split over tasks by its own
+size, as equal vectors all lie in one range however many they are.
 
 Vectors are compared with those of their own length; each length has its own
 curves and ranges. Null and zero vectors and those holding null or non-finite
@@ -20,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from roomcast.session import materialise
 from roomcast.sources.tables import table_path
@@ -30,6 +32,7 @@ RANGES = 100
 LEAST = 256  # vectors in a range
 DIMENSIONS, BITS = 8, 6  # of the projected grid
 PART = 20_000  # vectors of a range compared by one task
+TOGETHER = 64  # queries compared in one matrix product
 
 
 def hilbert(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -72,12 +75,34 @@ class Curves:
         return np.stack([hilbert(c) for c in cells])
 
 
+def best_of(queries: np.ndarray, asking: np.ndarray, others: np.ndarray, ids: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """(query_id, vec_id, score): the k nearest others of each query but itself, ties to the smaller id.
+
+    A matrix product tells which others can be among them; the distances of those
+    are then worked out by themselves, as the product rounds more.
+    """
+    square = np.einsum("ij,ij->i", others, others)
+    for a in range(0, len(queries), TOGETHER):
+        some = queries[a : a + TOGETHER]
+        own = np.einsum("ij,ij->i", some, some)
+        rough = square - 2 * (some @ others.T) + own[:, None]
+        rough[asking[a : a + TOGETHER, None] == ids] = np.inf
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1] if len(others) > k else np.full(len(some), np.inf)
+        for q, v, near in zip(asking[a : a + TOGETHER], some, rough <= (limit + 1e-12 * (own + square.max()))[:, None]):
+            at = np.flatnonzero(near & (ids != q))
+            score = np.sqrt(((others[at] - v) ** 2).sum(1))
+            first = np.lexsort((ids[at], score))[:k]
+            yield pd.DataFrame({"query_id": q, "vec_id": ids[at[first]], "score": score[first]})
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's nearest other vectors found, of the same length, by Euclidean distance in double precision.
 
     `vectors` has vec_id and embedding. Equal distances rank by vec_id.
     """
     spark = vectors.sparkSession
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    kind = np.float32 if single else np.float64  # as sent to the tasks; compared in double precision
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(sound & F.col("vec_id").isNotNull())
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x) / F.size("embedding")
@@ -101,40 +126,41 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, curves: int
     shares = sorted({i / n for n in parts.values() for i in range(1, n)}) or [1.0]
     own = {length: np.searchsorted(shares, [i / n for i in range(1, n)] or [shares[-1]]) for length, n in parts.items()}
     rows = keys.groupBy("length", "curve").agg(F.percentile_approx("key", shares, 100 * ranges).alias("cuts")).collect()
-    cuts = {(r["length"], r["curve"]): np.unique(np.array(r["cuts"])[own[r["length"]]]) for r in rows}
-    splits_of = {r["length"]: int(1 + r["n"] // parts[r["length"]] // PART) for r in sizes}
+    share = {r["length"]: r["n"] / parts[r["length"]] for r in sizes}
+    cuts, splits = {}, {}
+    for r in rows:
+        walk = r["length"], r["curve"]
+        cuts[walk], times = np.unique(np.array(r["cuts"])[own[r["length"]]], return_counts=True)
+        # A cut that occurs n times has about n shares of the vectors after it.
+        splits[walk] = 1 + (np.append(1, times) * share[r["length"]] // PART).astype(int)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Every vector once per curve, into one split of its range; queries into every split of three ranges."""
         for b in batches:
-            for length, part in ((n, g.iloc[a : a + 1000]) for n, g in by_length(b) for a in range(0, len(g), 1000)):
-                vectors, splits = np.stack(part["embedding"]), splits_of[length]
-                ids, asks, packed = part["vec_id"].to_numpy(), part["asks"].to_numpy(bool), np.array([v.tobytes() for v in vectors], dtype=object)
+            for length, part in ((n, g.iloc[a : a + 4000]) for n, g in by_length(b) for a in range(0, len(g), 4000)):
+                vectors = np.stack(part["embedding"])
+                ids, asks, packed = part["vec_id"].to_numpy(), part["asks"].to_numpy(bool), np.array([v.tobytes() for v in vectors.astype(kind)], dtype=object)
                 for curve, key in enumerate(walks[length].keys(vectors)):
+                    parted = splits[length, curve]
                     at = np.searchsorted(cuts[length, curve], key, side="right")
-                    split = (ids * 2654435761 >> 7) % splits
+                    split = (ids * 2654435761 >> 7) % parted[at]
                     yield pd.DataFrame({"length": length, "curve": curve, "range": at, "split": split, "asks": False, "vec_id": ids, "vector": packed})
                     for step in (-1, 0, 1):
-                        for s in range(splits if asks.any() else 0):
-                            yield pd.DataFrame({"length": length, "curve": curve, "range": at[asks] + step, "split": s, "asks": True, "vec_id": ids[asks], "vector": packed[asks]})
+                        to = at + step
+                        there = np.flatnonzero(asks & (to >= 0) & (to < len(parted)))
+                        for s in range(parted[to[there]].max() if len(there) else 0):
+                            go = there[parted[to[there]] > s]
+                            yield pd.DataFrame({"length": length, "curve": curve, "range": to[go], "split": s, "asks": True, "vec_id": ids[go], "vector": packed[go]})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        asks = rows["asks"].to_numpy(bool)
-        vectors = np.frombuffer(b"".join(rows["vector"]), dtype=np.float64).reshape(len(rows), -1)
-        ids, other, own = rows["vec_id"].to_numpy(), vectors[~asks], rows["vec_id"].to_numpy()[~asks]
-        out = []
-        for q, v in zip(ids[asks], vectors[asks]):
-            score = np.sqrt(((other - v) ** 2).sum(1))
-            score[own == q] = np.inf
-            limit = np.partition(score, k - 1)[k - 1] if len(score) > k else np.inf
-            best = np.flatnonzero((score <= limit) & (score < np.inf))
-            best = best[np.lexsort((own[best], score[best]))[:k]]
-            out.append(pd.DataFrame({"query_id": q, "vec_id": own[best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        asks, ids = rows["asks"].to_numpy(bool), rows["vec_id"].to_numpy()
+        vectors = np.frombuffer(b"".join(rows["vector"]), dtype=kind).reshape(len(rows), -1).astype(np.float64)
+        found = list(best_of(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)) if asks.any() and not asks.all() else []
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     dealt = usable.mapInPandas(deal, "length int, curve int, range int, split int, asks boolean, vec_id bigint, vector binary")
-    found = dealt.groupBy("length", "curve", "range", "split").applyInPandas(compare, shape).distinct()
-    best = F.slice(F.array_sort(F.collect_list(F.struct("score", "vec_id"))), 1, k)  # at most k per curve, range and split
+    found = dealt.groupBy("length", "curve", "range", "split").applyInPandas(compare, shape)
+    best = F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, k)  # at most k per curve, range and split
     ranked = materialise(found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "b")))
     return ranked.select("query_id", (F.col("rank") + 1).cast("int").alias("rank"), "b.vec_id", "b.score")
 

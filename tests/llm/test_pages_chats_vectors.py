@@ -5,6 +5,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roomcast.llm import chat, neighbours, pages, warc
@@ -121,6 +122,18 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_range_of_equal_vectors_is_split(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 150)
+    vectors = np.random.default_rng(6).normal(size=(2000, 8)).astype(np.float32)
+    vectors[:800] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id").isin(0, 400, 1000)).toPandas()
+    nearest = found.sort_values("rank").groupby("query_id").agg(list)
+    assert nearest.vec_id[0] == list(range(1, 11)) and nearest.vec_id[400] == list(range(10)) and not any(nearest.score[400])
+    distance = np.sqrt(((vectors.astype(float) - vectors[1000]) ** 2).sum(1))
+    assert nearest.score[1000] == pytest.approx(distance[nearest.vec_id[1000]])
+
+
 def test_vectors_of_each_length_have_neighbours(spark):
     random = np.random.default_rng(5)
     rows = [(i, random.normal(size=8 if i < 600 else 9).tolist()) for i in range(640)] + [(9000, [1.0] * 10)]
