@@ -33,6 +33,7 @@ LEAST = 256  # vectors in a range
 DIMENSIONS, BITS = 8, 6  # of the projected grid
 PART = 20_000  # vectors of a range compared by one task
 TOGETHER = 64  # queries compared in one matrix product
+PAIRS = 50_000  # distances worked out together
 
 
 def hilbert(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -75,24 +76,29 @@ class Curves:
         return np.stack([hilbert(c) for c in cells])
 
 
-def best_of(queries: np.ndarray, asking: np.ndarray, others: np.ndarray, ids: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
-    """(query_id, vec_id, score): the k nearest others of each query but itself, ties to the smaller id.
+def best_of(queries: np.ndarray, asking: np.ndarray, others: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query ids, ids, distances): the k nearest others of each query but itself, ties to the smaller id.
 
     A matrix product tells which others can be among them; the distances of those
     are then worked out by themselves, as the product rounds more.
     """
     square = np.einsum("ij,ij->i", others, others)
+    out = [(asking[:0], ids[:0], square[:0])]
     for a in range(0, len(queries), TOGETHER):
-        some = queries[a : a + TOGETHER]
+        some, who = queries[a : a + TOGETHER], asking[a : a + TOGETHER]
         own = np.einsum("ij,ij->i", some, some)
         rough = square - 2 * (some @ others.T) + own[:, None]
-        rough[asking[a : a + TOGETHER, None] == ids] = np.inf
+        rough[who[:, None] == ids] = np.inf
         limit = np.partition(rough, k - 1, axis=1)[:, k - 1] if len(others) > k else np.full(len(some), np.inf)
-        for q, v, near in zip(asking[a : a + TOGETHER], some, rough <= (limit + 1e-12 * (own + square.max()))[:, None]):
-            at = np.flatnonzero(near & (ids != q))
-            score = np.sqrt(((others[at] - v) ** 2).sum(1))
-            first = np.lexsort((ids[at], score))[:k]
-            yield pd.DataFrame({"query_id": q, "vec_id": ids[at[first]], "score": score[first]})
+        q, at = np.nonzero((rough <= (limit + 1e-12 * (own + square.max()))[:, None]) & (who[:, None] != ids))
+        score = np.empty(len(q))
+        for b in range(0, len(q), PAIRS):
+            apart = others[at[b : b + PAIRS]] - some[q[b : b + PAIRS]]
+            score[b : b + PAIRS] = np.sqrt((apart**2).sum(1))
+        order = np.lexsort((ids[at], score, q))
+        best = order[np.arange(len(q)) - np.searchsorted(q, q) < k]  # q is in order before and after
+        out.append((who[q[best]], ids[at[best]], score[best]))
+    return tuple(map(np.concatenate, zip(*out)))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
@@ -155,8 +161,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, curves: int
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         asks, ids = rows["asks"].to_numpy(bool), rows["vec_id"].to_numpy()
         vectors = np.frombuffer(b"".join(rows["vector"]), dtype=kind).reshape(len(rows), -1).astype(np.float64)
-        found = list(best_of(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)) if asks.any() and not asks.all() else []
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if asks.all():
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), best_of(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k))))
 
     dealt = usable.mapInPandas(deal, "length int, curve int, range int, split int, asks boolean, vec_id bigint, vector binary")
     found = dealt.groupBy("length", "curve", "range", "split").applyInPandas(compare, shape)
