@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.llm.memory import free_at_once
 from roomcast.llm.words import CHUNK_BYTES
 from roomcast.sources.tables import table_path
 
@@ -73,6 +74,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     """(half, lang, slot, n) over all documents that have a language, each in one half of them."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         counts: dict[tuple[int, str], np.ndarray] = {}
         for b in batches:
             for key, texts in b.groupby(["half", "lang"])["text"]:
@@ -175,6 +177,7 @@ def measure(texts: DataFrame, model: Model) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         for b in batches:
             found = [(lang, *shared.value.decode(t)) for lang, t in zip(b["lang"], b["text"])]
             out = [(lang, n.bit_length(), *near) for lang, best, _, n, near in found if n and shared.value.languages[best] == lang]
@@ -199,6 +202,7 @@ def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         for b in batches:
             found = [shared.value.predict(t) for t in b["text"]]
             yield b[[*keep]].assign(**{c: [f[i] for f in found] for i, c in enumerate(("lang_pred", "score", "ambiguous", "near"))})

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.llm.components import connected_components, joined_by
+from roomcast.llm.memory import free_at_once
 from roomcast.llm.words import mix, shingle_sets
 from roomcast.operators.joins import broadcast_if_bounded
 from roomcast.session import materialise
@@ -65,6 +66,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, `same` (equal for equal sets), its `bands` and a byte of each sketch value."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         place = _ROUND[: BINS // BANDS] | np.uint64(1)
         for b in batches:
             out = []
@@ -84,6 +86,7 @@ def full_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The shingle sets of the wanted documents: doc_id and `set`, its sorted hashes."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"], "set": [s.tobytes() for s in shingle_sets(b["text"])]})
 
@@ -96,6 +99,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFr
     sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         for b in batches:
             keep = []
             for x, y in zip(b["x"], b["y"]):
@@ -126,6 +130,7 @@ def pivot_pairs(members: DataFrame, known: DataFrame) -> DataFrame:
     pairs = pairs.join(sketch_of.toDF("doc_id", "x"), "doc_id").join(sketch_of.toDF("pivot", "y"), "pivot")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         for b in batches:
             if len(b):
                 x, y = (np.frombuffer(b"".join(b[c]), np.uint8).reshape(-1, BINS) for c in "xy")
@@ -188,6 +193,7 @@ def remaining_links(members: DataFrame, known: DataFrame, groups: DataFrame, doc
     sketch_of = known.select("doc_id", "sketch", "bands")
 
     def with_candidates(rows: pd.DataFrame) -> pd.DataFrame:
+        free_at_once()
         rows = rows.sort_values(["cell", "at"], kind="stable")
         wanted = np.zeros(len(rows), dtype=bool)
         for i, hit in _candidates(rows):
@@ -199,6 +205,7 @@ def remaining_links(members: DataFrame, known: DataFrame, groups: DataFrame, doc
     left = materialise(left.groupBy("task").applyInPandas(with_candidates, schema))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        free_at_once()
         rows = rows.sort_values(["cell", "at"], kind="stable")
         ids, now = rows["doc_id"].to_numpy(), rows["at"].to_numpy().copy()
         sets = [np.frombuffer(s, np.uint64) for s in rows["set"]]

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.llm.bpe import encoder
+from roomcast.llm.memory import free_at_once
 from roomcast.session import materialise
 from roomcast.sources.tables import table_path
 
@@ -44,6 +45,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END
     mark = np.array([end], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_at_once()
         for b in batches:
             out = []
             for doc_id, ids in zip(b["doc_id"], encoder(tokenizer).encode([t or "" for t in b["text"]])):
