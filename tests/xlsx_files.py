@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import zipfile
+from functools import lru_cache
+from operator import itemgetter
 from xml.sax.saxutils import escape
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _EPOCH = dt.date(1899, 12, 30)
+_place = itemgetter(0)
 
 
+@lru_cache(maxsize=None)
 def col_letters(col: int) -> str:
     out = ""
     col += 1
@@ -39,18 +43,24 @@ def write_workbook(path: str, sheets: dict[str, dict[tuple[int, int], object]],
     index: dict[str, int] = {}
     parts = []
     for sheet_cells in sheets.values():
-        rows: dict[int, list[str]] = {}
-        for (r, c), v in sorted(sheet_cells.items()):
-            ref = f"{col_letters(c)}{r + 1}"
+        body: list[str] = []
+        row = None
+        for (r, c), v in sorted(sheet_cells.items(), key=_place):
             if v is None:
                 continue
-            if isinstance(v, bool):
+            if r != row:
+                body.append(f'{"" if row is None else "</row>"}<row r="{r + 1}">')
+                row = r
+            ref = f"{col_letters(c)}{r + 1}"
+            if isinstance(v, float):
+                xml = f'<c r="{ref}" s="3"><v>{float(v)!r}</v></c>'
+            elif isinstance(v, bool):
                 xml = f'<c r="{ref}" t="b"><v>{int(v)}</v></c>'
+            elif isinstance(v, int):
+                xml = f'<c r="{ref}" s="3"><v>{v}</v></c>'
             elif isinstance(v, dt.date):
                 style = 2 if custom_dates else 1
                 xml = f'<c r="{ref}" s="{style}"><v>{(v - _EPOCH).days}</v></c>'
-            elif isinstance(v, (int, float)):
-                xml = f'<c r="{ref}" s="3"><v>{repr(float(v)) if isinstance(v, float) else v}</v></c>'
             elif inline:
                 xml = f'<c r="{ref}" t="inlineStr"><is><t>{escape(str(v))}</t></is></c>'
             else:
@@ -58,9 +68,10 @@ def write_workbook(path: str, sheets: dict[str, dict[tuple[int, int], object]],
                     index[v] = len(strings)
                     strings.append(v)
                 xml = f'<c r="{ref}" t="s"><v>{index[v]}</v></c>'
-            rows.setdefault(r, []).append(xml)
-        body = "".join(f'<row r="{r + 1}">{"".join(cs)}</row>' for r, cs in sorted(rows.items()))
-        parts.append(f'<worksheet xmlns="{_NS}"><sheetData>{body}</sheetData></worksheet>')
+            body.append(xml)
+        if body:
+            body.append("</row>")
+        parts.append(f'<worksheet xmlns="{_NS}"><sheetData>{"".join(body)}</sheetData></worksheet>')
     names = list(sheets)
     workbook = (
         f'<workbook xmlns="{_NS}" xmlns:r="{_R}"><sheets>'
@@ -75,7 +86,7 @@ def write_workbook(path: str, sheets: dict[str, dict[tuple[int, int], object]],
         + "</Relationships>"
     )
     sst = f'<sst xmlns="{_NS}">' + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>"
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as zf:
         zf.writestr("[Content_Types].xml", '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
         zf.writestr("xl/workbook.xml", workbook)
         zf.writestr("xl/_rels/workbook.xml.rels", rels)
