@@ -93,6 +93,21 @@ def test_shapley_matches_brute_force(spark, fitted):
         assert np.allclose(got, expected, atol=1e-9)
 
 
+def test_leaves_share_their_intervals():
+    inf = np.inf
+    leaves = [(0.2, {0: (-inf, 6.0)}), (0.5, {0: (6.0, inf), 4: (-inf, 0.5)}), (0.9, {0: (6.0, inf), 4: (0.5, inf)}), (0.1, {0: (-inf, 6.0), 4: (0.5, inf)})]
+    n = len(models.FEATURES)
+    bounds = [(v, np.array([c.get(f, (-inf, inf))[0] for f in range(n)]), np.array([c.get(f, (-inf, inf))[1] for f in range(n)])) for v, c in leaves]
+    rows = np.random.default_rng(3).random((40, n)) * 12
+    rows[:, 4] /= 12
+    tables = attribution.leaf_tables(bounds, rows[:10])
+    intervals, shared = attribution.shared_intervals(tables)
+    assert len(intervals) == 4 and sum(len(own) for _, own, _ in shared) == 7
+    got = attribution.contributions(rows, intervals, shared)
+    assert got.sum(axis=1) + attribution.base_value(bounds, rows[:10]) == pytest.approx(leaf_predict(bounds, rows))
+    assert not got[:, [f for f in range(n) if f not in (0, 4)]].any()
+
+
 def test_seasonal_model_recovers_planted_terms(spark):
     rows = []
     start = dt.date(2022, 1, 1)
