@@ -108,6 +108,22 @@ def test_leaves_share_their_intervals():
     assert not got[:, [f for f in range(n) if f not in (0, 4)]].any()
 
 
+def test_large_training_tables_are_dealt_evenly(spark, fitted, monkeypatch):
+    df, sizes = fitted[0].coalesce(1), []
+
+    def fit(self, data):
+        sizes.append([r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()])
+        raise InterruptedError
+
+    monkeypatch.setattr(models.GBTRegressor, "fit", fit)
+    for least in (301, 300):
+        monkeypatch.setattr(models, "SPREAD_FROM", least, raising=False)
+        with pytest.raises(InterruptedError):
+            models.fit_models(df, models.ModelParams())
+    cores = spark.sparkContext.defaultParallelism
+    assert sizes[0] == [300] and len(sizes[1]) == cores and max(sizes[1]) - min(sizes[1]) <= cores
+
+
 def test_seasonal_model_recovers_planted_terms(spark):
     rows = []
     start = dt.date(2022, 1, 1)
