@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.operators import attribution, models, seasonal
+from roomcast.plans import forecasting
 
 
 def made_up_rows(n=300, seed=7):
@@ -124,6 +125,23 @@ def test_large_training_tables_are_dealt_evenly(spark, fitted, monkeypatch):
     assert sizes[0] == [300] and len(sizes[1]) == cores and max(sizes[1]) - min(sizes[1]) <= cores
 
 
+def test_validation_computes_the_training_rows_once(spark, fitted, monkeypatch):
+    df, model, _ = fitted
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            computed.add(len(rows))
+            yield rows
+
+    quarters = [(i + 1, dt.date(2024, 3 * i + 1, 1), dt.date(2024, 3 * i + 3, 30)) for i in range(3)]
+    monkeypatch.setattr(models, "FOLDS", quarters)
+    monkeypatch.setattr(forecasting, "training_matrix_table", lambda w: df.mapInPandas(counted, df.schema))
+    monkeypatch.setattr(forecasting, "fitted", lambda *_: model)
+    found = forecasting.holdout_table(None, models.ModelParams()).collect()
+    assert len(found) == 6 and {r.n_test for r in found} == {90, 91, 92} and computed.value == 300
+
+
 def test_seasonal_model_recovers_planted_terms(spark):
     rows = []
     start = dt.date(2022, 1, 1)
