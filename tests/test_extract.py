@@ -52,6 +52,17 @@ def test_occupancy_blocks_pair_labels_with_figures(spark):
     }
 
 
+def test_occupancy_figures_typed_as_text_count(spark):
+    night = dt.date(2025, 3, 1)
+    c = {(0, 0): "Page 1", (1, 0): "Room Type", (1, 11): _night(night), (2, 0): "Totals", (2, 11): " 35 ", (2, 12): "n/a", (2, 13): "12.5", (2, 16): 40.0}
+    folder = tempfile.mkdtemp(prefix="roomcast-occ-")
+    write_workbook(os.path.join(folder, "r.xlsx"), {"Sheet1": c})
+    filings = spark.createDataFrame([("r.xlsx", "P1", "r.xlsx")], "file_name string, property_id string, report_file string")
+    hotels = spark.createDataFrame([("P1", "The Test Hotel")], "property_id string, hotel_name string")
+    rows = extract.extract_occupancy(read_workbooks(spark, folder), filings, hotels).collect()
+    assert [(r.stay_date, r.room_type, r.avl, r.ooo, r.rooms_let, r.sleepers) for r in rows] == [(night, "Totals", 35.0, None, 12.5, 40.0)]
+
+
 def test_rate_card_sections_and_blocks(spark):
     c = {(0, 0): "FIT floor rates", (2, 0): "Hotel One", (3, 0): "FIT Static Rates - Low Season", (4, 0): "Room Type"}
     c.update({(5, 0): "DB", (5, 1): "£85", (5, 7): "£1,085", (6, 0): " TB ", (6, 2): "90"})
